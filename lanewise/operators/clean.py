@@ -36,6 +36,11 @@ def latest_delivery(raw: DataFrame, identity=READING_IDENTITY) -> DataFrame:
 def derive_fields(df: DataFrame) -> DataFrame:
     """Add start_clock, end_clock, reading_date, reading_hour and site_key, and
     turn NaN occupancy into NULL.  Other values are left as delivered."""
+    return derive_fields_keep(df, [])
+
+
+def derive_fields_keep(df: DataFrame, keep) -> DataFrame:
+    """`derive_fields`, also passing through the columns in `keep`."""
     occupancy = F.col("lane_occupancy")
     out = df.withColumns(
         {
@@ -47,7 +52,7 @@ def derive_fields(df: DataFrame) -> DataFrame:
         }
     )
     out = out.withColumn("reading_hour", reading_hour("reading_date", "start_time"))
-    return out.select(*CLEAN_READINGS_COLUMNS)
+    return out.select(*CLEAN_READINGS_COLUMNS, *keep)
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_DIR_SETTING = "lanewise.output.dir"
+OUTPUT_DIR_SETTING = "spark.lanewise.output.dir"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

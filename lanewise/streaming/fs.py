@@ -1,0 +1,45 @@
+"""Small file-system queries through Hadoop's FileSystem API, so they work on
+any storage Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def completed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def child_names(spark: SparkSession, path: str) -> list:
+    """Names of the entries directly under `path` (empty if it is missing)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source can watch.
+
+    The file source lists a folder (or a glob).  A landing folder is used
+    as is; a single file is watched through a glob that matches only it,
+    made by turning its last character into a one-character class.
+    """
+    if is_dir(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
