@@ -105,3 +105,72 @@ SELECT infodevice_id AS location_id, count(*) AS n_listings,
                               WHERE d.infodevice_id = l.infodevice_id)) AS n_positions
 FROM detector_locations l GROUP BY infodevice_id HAVING count(*) >= 2
 """
+
+# County of each location point by the even-odd rule over all rings of a
+# county, with half-open edges (a border point goes to the county east or
+# north of it); the lowest feature_id wins if faulty boundaries overlap.
+_COUNTY_OF_POINT = """,
+loc AS (SELECT infodevice_id AS location_id, latitude, longitude FROM detector_locations),
+cty AS (
+  SELECT feature_id, county_name,
+         CASE json_extract_string(geometry, '$.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])
+         END AS polys
+  FROM county_boundaries
+),
+rings AS (SELECT feature_id, county_name, unnest(flatten(polys)) AS ring FROM cty),
+pts AS (SELECT DISTINCT longitude AS px, latitude AS py FROM loc
+        WHERE longitude IS NOT NULL AND latitude IS NOT NULL),
+ring_hits AS (
+  SELECT px, py, feature_id, county_name,
+         len(list_filter(range(1, len(ring)), lambda i:
+               ((ring[i][2] > py) <> (ring[i + 1][2] > py))
+               AND px < (CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i][1] ELSE ring[i + 1][1] END)
+                        + (py - CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i][2] ELSE ring[i + 1][2] END)
+                        * ((CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i + 1][1] ELSE ring[i][1] END)
+                           - (CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i][1] ELSE ring[i + 1][1] END))
+                        / ((CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i + 1][2] ELSE ring[i][2] END)
+                           - (CASE WHEN ring[i][2] <= ring[i + 1][2] THEN ring[i][2] ELSE ring[i + 1][2] END))
+             )) % 2 AS inside
+  FROM pts, rings
+),
+pc AS (
+  SELECT px, py, arg_min(county_name, feature_id) AS county_name FROM (
+    SELECT px, py, feature_id, county_name FROM ring_hits
+    GROUP BY px, py, feature_id, county_name HAVING sum(inside) % 2 = 1)
+  GROUP BY px, py
+),
+loc_county AS (
+  SELECT l.location_id, l.latitude, l.longitude, pc.county_name
+  FROM loc l LEFT JOIN pc ON l.longitude = pc.px AND l.latitude = pc.py
+)"""
+
+ASSIGN_COUNTIES_SQL = "WITH " + _COUNTY_OF_POINT.lstrip(",\n") + """
+SELECT location_id, latitude, longitude, county_name FROM loc_county
+"""
+
+_READINGS_BY_COUNTY = """
+FROM r LEFT JOIN loc_county lc ON r.site_key = lc.location_id
+"""
+
+COUNTY_VOLUME_REPORT_SQL = over_clean(
+    "SELECT lc.county_name, CAST(sum(r.lane_count) AS BIGINT) AS total_lane_count, "
+    "count(DISTINCT lc.location_id) AS n_locations" + _READINGS_BY_COUNTY + "GROUP BY 1",
+    more_ctes=_COUNTY_OF_POINT)
+
+FAILURE_RATE_BY_COUNTY_SQL = over_clean(
+    "SELECT lc.county_name, count(*) AS n_readings, "
+    "count(*) FILTER (WHERE r.status = 'SENSOR_FAILURE') AS n_failures, "
+    "(count(*) FILTER (WHERE r.status = 'SENSOR_FAILURE')) / count(*) AS failure_rate"
+    + _READINGS_BY_COUNTY + "GROUP BY 1",
+    more_ctes=_COUNTY_OF_POINT)
+
+LARGE_VEHICLE_SHARE_BY_COUNTY_SQL = over_clean(
+    "SELECT county_name, classified, large, CASE WHEN classified <> 0 THEN large / classified END AS large_share "
+    "FROM (SELECT lc.county_name, "
+    "CAST(sum(r.small_class_count + r.medium_class_count + r.large_class_count) AS BIGINT) AS classified, "
+    "CAST(sum(r.large_class_count) AS BIGINT) AS large" + _READINGS_BY_COUNTY
+    + "WHERE r.small_class_count IS NOT NULL AND r.medium_class_count IS NOT NULL "
+    "AND r.large_class_count IS NOT NULL GROUP BY 1)",
+    more_ctes=_COUNTY_OF_POINT)

@@ -111,18 +111,24 @@ FROM r WHERE reading_hour IS NOT NULL AND lane_occupancy IS NOT NULL
 GROUP BY 1, 2
 """)
 PEAK_OCCUPANCY_BY_LANE_SQL = over_clean("""
-SELECT device_id, detector_id, lane_id, hour_of_day AS peak_hour, mean_occupancy AS peak_occupancy, n_rows
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY device_id, detector_id, lane_id
-                               ORDER BY mean_occupancy DESC, hour_of_day) AS rk
-  FROM (SELECT device_id, detector_id, lane_id, CAST(hour(reading_hour) AS INTEGER) AS hour_of_day,
-               avg(lane_occupancy) AS mean_occupancy, count(*) AS n_rows
-        FROM r
-        WHERE device_id IS NOT NULL AND detector_id IS NOT NULL AND lane_id IS NOT NULL
-          AND reading_hour IS NOT NULL AND lane_occupancy IS NOT NULL
-        GROUP BY 1, 2, 3, 4)
-) WHERE rk = 1
-""")
+SELECT a.device_id, a.detector_id, a.lane_id, a.hour_of_day AS peak_hour, a.mean_occupancy AS peak_occupancy,
+       a.n_rows
+FROM h a
+WHERE NOT EXISTS (
+  SELECT 1 FROM h b
+  WHERE b.device_id = a.device_id AND b.detector_id = a.detector_id AND b.lane_id = a.lane_id
+    AND (b.occ_sum * a.n_rows > a.occ_sum * b.n_rows
+         OR (b.occ_sum * a.n_rows = a.occ_sum * b.n_rows AND b.hour_of_day < a.hour_of_day)))
+""", more_ctes=""",
+h AS (
+  SELECT device_id, detector_id, lane_id, CAST(hour(reading_hour) AS INTEGER) AS hour_of_day,
+         sum(CAST(lane_occupancy AS DECIMAL(16, 4))) AS occ_sum, avg(lane_occupancy) AS mean_occupancy,
+         count(*) AS n_rows
+  FROM r
+  WHERE device_id IS NOT NULL AND detector_id IS NOT NULL AND lane_id IS NOT NULL
+    AND reading_hour IS NOT NULL AND lane_occupancy IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+)""")
 VEHICLE_MIX_BY_HOUR_SQL = over_clean("""
 SELECT hour_of_day, small, medium, large,
        CASE WHEN small + medium + large <> 0 THEN small / (small + medium + large) END AS share_small,
