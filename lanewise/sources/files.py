@@ -85,21 +85,22 @@ def read_boundaries_geojson(
     Returns the same columns as the boundaries table (feature_id, county_name,
     county_code, geometry), with geometry kept as GeoJSON text so the parsing
     rules of `operators.geo.parse_boundaries` apply to both sources.  The
-    feature id is the feature's position in the collection, counted from 1.
+    schema is explicit: a geometry read into a string field keeps its raw
+    JSON, whatever the nesting depth of its coordinates.  The feature id is
+    the feature's position in the collection, counted from 1.
     """
-    doc = spark.read.option("multiLine", True).json(path)
+    schema = T.StructType([
+        T.StructField("features", T.ArrayType(T.StructType([
+            T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("geometry", T.StringType()),
+        ]))),
+    ])
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
     features = doc.select(F.posexplode("features").alias("pos", "feature"))
     props = F.col("feature.properties")
-    prop_names = []
-    if "properties" in doc.select("features").schema.simpleString():
-        prop_names = [
-            f.name
-            for f in features.schema["feature"].dataType["properties"].dataType.fields
-        ]
-    code = props["county_code"] if "county_code" in prop_names else F.lit(None).cast("string")
     return features.select(
         (F.col("pos") + 1).cast("bigint").alias("feature_id"),
-        props[name_property].cast("string").alias("county_name"),
-        code.cast("string").alias("county_code"),
-        F.to_json(F.col("feature.geometry")).alias("geometry"),
+        props[name_property].alias("county_name"),
+        props["county_code"].alias("county_code"),
+        F.col("feature.geometry").alias("geometry"),
     )

@@ -41,37 +41,48 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
 
 
 def received_batches(raw: DataFrame, days: int) -> list:
-    """Boundaries [start, end) that cut the feed into batches of `days` days
-    of received_time, starting at midnight of the first delivery."""
+    """Windows [start, end) that cut the deliveries into batches of `days`
+    days of received_time, starting at midnight of the first delivery; the
+    last window ends just after the newest delivery."""
     lo, hi = raw.agg(F.min("received_time"), F.max("received_time")).first()
     if lo is None:
         return []
     start = _dt.datetime.combine(lo.date(), _dt.time())
     step = _dt.timedelta(days=days)
+    end_all = hi + _dt.timedelta(microseconds=1)
     bounds = []
-    while start <= hi:
-        bounds.append((start, start + step))
+    while start < end_all:
+        bounds.append((start, min(start + step, end_all)))
         start += step
     return bounds
 
 
+def _ts(value) -> str:
+    return value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+
+
 def run_batches(spark: SparkSession, raw: DataFrame, table_path: str, days: int = 7, views=()) -> DataFrame:
-    """Merge a table of raw deliveries into the clean table in batches of
+    """Merge the deliveries of a raw table into the clean table in batches of
     `days` days of received_time, oldest first.
 
-    Each merged batch is recorded; a rerun skips recorded batches and resumes
-    with the first one not yet merged.  Returns the clean table.
+    Each merged batch is recorded with the end of its window.  A later run
+    takes only deliveries received at or after the recorded end, so a
+    stopped run resumes with the first batch it had not merged, and rows
+    that arrived since the last run form new batches.  Returns the clean
+    table.
     """
     table = CleanReadingsTable(spark, table_path)
-    done = table.last_done()
-    for batch_id, (lo, hi) in enumerate(received_batches(raw, days)):
-        if batch_id <= done:
-            continue
-        lo_ts = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        hi_ts = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
-        batch = raw.where((F.col("received_time") >= lo_ts) & (F.col("received_time") < hi_ts))
+    last_id, last_end = table.last_done()
+    pending = raw
+    if last_end is not None:
+        pending = raw.where(F.col("received_time") >= F.lit(last_end).cast("timestamp_ntz"))
+    for k, (lo, hi) in enumerate(received_batches(pending, days)):
+        batch_id = last_id + 1 + k
+        lo_ts = F.lit(_ts(lo)).cast("timestamp_ntz")
+        hi_ts = F.lit(_ts(hi)).cast("timestamp_ntz")
+        batch = pending.where((F.col("received_time") >= lo_ts) & (F.col("received_time") < hi_ts))
         changes = table.merge(batch, batch_id)
         for view in views:
             view.apply(changes, batch_id)
-        table.mark_done(batch_id)
+        table.mark_done(batch_id, _ts(hi))
     return table.read()

@@ -40,6 +40,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     as is; a single file is watched through a glob that matches only it,
     made by turning its last character into a one-character class.
     """
-    if is_dir(spark, path):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
+    fs_, p = _fs_path(spark, path)
+    if fs_.exists(p) and fs_.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path

@@ -122,17 +122,22 @@ class CleanReadingsTable:
         finally:
             batch.unpersist()
 
-    def mark_done(self, batch_id: int) -> None:
-        """Record that a batch was merged (used by batch-at-a-time loading)."""
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-            self._work("commits", batch_id)
-        )
-
-    def last_done(self) -> int:
-        """The highest batch id recorded by `mark_done`, or -1."""
+    def mark_done(self, batch_id: int, window_end: str) -> None:
+        """Record that a batch was merged and where its received_time window
+        ended (used by batch-at-a-time loading)."""
+        self.spark.createDataFrame([(batch_id, window_end)], "batch_id long, window_end string").write.mode(
+            "overwrite"
+        ).parquet(self._work("commits", batch_id))
+
+    def last_done(self):
+        """(batch id, window end) of the last recorded batch, or (-1, None)."""
         ids = [
             int(n.split("=", 1)[1])
             for n in fs.child_names(self.spark, f"{self.path}/_commits")
             if n.startswith("batch=") and fs.completed(self.spark, f"{self.path}/_commits/{n}")
         ]
-        return max(ids) if ids else -1
+        if not ids:
+            return -1, None
+        last = max(ids)
+        row = self.spark.read.parquet(self._work("commits", last)).first()
+        return last, row["window_end"]
