@@ -116,22 +116,21 @@ def superseded_readings(raw: DataFrame) -> DataFrame:
     """Every delivered record that lost to a newer delivery of its reading,
     next to the record that was kept.
 
-    One window over the reading identity (NULL matching NULL) orders the
-    deliveries newest first.  Exact repeats of a record sort next to each
-    other and are recognised by an equal record_id on the previous row, so a
-    repeat is never reported as a loser.
+    Exact repeats of a record are collapsed first by a grouping on the
+    reading identity and record_id, which combines copies inside each task
+    before anything is shuffled, so a record delivered very many times costs
+    one row.  One window over the reading identity (NULL matching NULL) then
+    orders the distinct records newest first; the first is the kept one.
     """
+    records = raw.groupBy(*READING_IDENTITY, "record_id").agg(
+        F.first("received_time").alias("received_time"),
+        F.first("lane_count").alias("lane_count"),
+        F.first("status").alias("status"),
+    )
     w = Window.partitionBy(*READING_IDENTITY).orderBy(*delivery_order())
     kept = F.first(F.struct("record_id", "received_time", "lane_count", "status")).over(w)
-    marked = raw.select(
-        "record_id", "received_time", "lane_count", "status",
-        kept.alias("kept"),
-        F.lag("record_id").over(w).alias("prev_id"),
-    )
-    losers = marked.where(
-        (F.col("record_id") != F.col("kept.record_id"))
-        & (F.col("prev_id").isNull() | (F.col("prev_id") != F.col("record_id")))
-    )
+    marked = records.select("record_id", "received_time", "lane_count", "status", kept.alias("kept"))
+    losers = marked.where(F.col("record_id") != F.col("kept.record_id"))
     return losers.select(
         "record_id",
         "received_time",

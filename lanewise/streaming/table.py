@@ -8,14 +8,14 @@ rewritten with dynamic partition overwrite; the rest of the table is left
 alone.  The cost of a batch therefore grows with the batch and the days it
 spans, not with the table.
 
-A merge first writes its result and its signed changes (+1 for a record
-that became the kept delivery, -1 for one that stopped being it) to
-per-batch folders, and only then replaces partitions.  A batch that is run
-again after a stop finds its saved result and changes and re-applies them,
-so nothing is lost or counted twice.
+A merge first writes every row it ranked, with its role, to a per-batch
+folder, and only then replaces partitions.  The signed changes of the
+batch (+1 for a record that became the kept delivery, -1 for one that
+stopped being it) are read from that folder.  A batch that is run again
+after a stop finds its saved ranking and re-applies it, so nothing is lost
+or counted twice.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +25,12 @@ from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_RE
 from lanewise.streaming import fs
 
 PARTITION = "cst_date"
-_ORIGIN = "_from_batch"
-_TOP = "_kept"
+_ORIGIN = "from_batch"
+_ROLE = "role"
+# Roles of the rows a merge ranks: a stored reading that stays, a delivery
+# that becomes the kept one, a stored reading it replaces, and a delivery
+# that loses (a repeat or an older correction).
+KEPT_STORED, GAINED, LOST, DROPPED = 0, 1, 2, 3
 
 CLEAN_READINGS_SCHEMA = T.StructType(
     list(RAW_READINGS_SCHEMA.fields)
@@ -39,7 +43,7 @@ CLEAN_READINGS_SCHEMA = T.StructType(
     ]
 )
 _STORED_SCHEMA = T.StructType(list(CLEAN_READINGS_SCHEMA.fields) + [T.StructField(PARTITION, T.DateType())])
-_CHANGES_SCHEMA = T.StructType(list(CLEAN_READINGS_SCHEMA.fields) + [T.StructField("sign", T.IntegerType())])
+_RANKED_SCHEMA = T.StructType(list(CLEAN_READINGS_SCHEMA.fields) + [T.StructField("role", T.IntegerType())])
 
 
 class CleanReadingsTable:
@@ -75,52 +79,47 @@ class CleanReadingsTable:
 
     def merge(self, batch_raw: DataFrame, batch_id: int) -> DataFrame:
         """Merge a batch of raw deliveries; returns the batch's signed changes."""
-        result = self._work("staging", batch_id)
-        changes = self._work("changes", batch_id)
-        if not (fs.completed(self.spark, result) and fs.completed(self.spark, changes)):
-            self._prepare(batch_raw, result, changes)
-        staged = self.spark.read.schema(_STORED_SCHEMA).parquet(result)
+        work = self._work("ranked", batch_id)
+        if not fs.completed(self.spark, work):
+            self._prepare(batch_raw, work)
+        ranked = self.spark.read.schema(_RANKED_SCHEMA).parquet(work)
         (
-            staged.write.mode("overwrite")
+            ranked.where(F.col(_ROLE).isin(KEPT_STORED, GAINED))
+            .select(*CLEAN_READINGS_COLUMNS, F.to_date("cst_time").alias(PARTITION))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
-        return self.spark.read.schema(_CHANGES_SCHEMA).parquet(changes)
+        sign = F.when(F.col(_ROLE) == GAINED, F.lit(1)).otherwise(F.lit(-1))
+        return ranked.where(F.col(_ROLE).isin(GAINED, LOST)).select(*CLEAN_READINGS_COLUMNS, sign.alias("sign"))
 
-    def _prepare(self, batch_raw: DataFrame, result: str, changes: str) -> None:
+    def _prepare(self, batch_raw: DataFrame, work: str) -> None:
         """Rank the batch's deliveries together with the stored readings of
-        the dates it touches, in one shuffle on the reading identity.
+        the dates it touches, in one shuffle on the reading identity, and
+        write every row once with its role.
 
         Ties (the same record delivered again) go to the stored copy, so a
         repeat changes nothing.  The top row of each reading is the new
         content; a batch row on top is a gain, a stored row below the top is
-        a loss.
+        a loss, and a batch row below the top is dropped.
         """
-        batch = batch_raw.select(*RAW_READINGS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # One date per day the batch spans: a short list even for a late batch.
-            dates = [row[0] for row in batch.select(F.to_date("cst_time")).distinct().collect()]
-            before = self._partitions(dates).select(*RAW_READINGS_COLUMNS, F.lit(0).alias(_ORIGIN))
-            arrived = batch.select(*RAW_READINGS_COLUMNS, F.lit(1).alias(_ORIGIN))
-            w = Window.partitionBy(*READING_IDENTITY).orderBy(*delivery_order(), F.col(_ORIGIN).asc())
-            ranked = before.unionByName(arrived).withColumn(_TOP, F.row_number().over(w) == 1)
-            ranked = derive_fields_keep(ranked, [_ORIGIN, _TOP]).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                ranked.where(F.col(_TOP)).select(*CLEAN_READINGS_COLUMNS).withColumn(
-                    PARTITION, F.to_date("cst_time")
-                ).write.mode("overwrite").parquet(result)
-                sign = (
-                    F.when(F.col(_TOP) & (F.col(_ORIGIN) == 1), F.lit(1))
-                    .when(~F.col(_TOP) & (F.col(_ORIGIN) == 0), F.lit(-1))
-                )
-                ranked.select(*CLEAN_READINGS_COLUMNS, sign.alias("sign")).where(
-                    F.col("sign").isNotNull()
-                ).write.mode("overwrite").parquet(changes)
-            finally:
-                ranked.unpersist()
-        finally:
-            batch.unpersist()
+        batch = batch_raw.select(*RAW_READINGS_COLUMNS)
+        # One date per day the batch spans: a short list even for a late batch.
+        dates = [row[0] for row in batch.select(F.to_date("cst_time")).distinct().collect()]
+        before = self._partitions(dates).select(*RAW_READINGS_COLUMNS, F.lit(0).alias(_ORIGIN))
+        arrived = batch.select(*RAW_READINGS_COLUMNS, F.lit(1).alias(_ORIGIN))
+        w = Window.partitionBy(*READING_IDENTITY).orderBy(*delivery_order(), F.col(_ORIGIN).asc())
+        top = F.row_number().over(w) == 1
+        from_batch = F.col(_ORIGIN) == 1
+        role = (
+            F.when(top & ~from_batch, F.lit(KEPT_STORED))
+            .when(top & from_batch, F.lit(GAINED))
+            .when(~from_batch, F.lit(LOST))
+            .otherwise(F.lit(DROPPED))
+        )
+        ranked = before.unionByName(arrived).withColumn(_ROLE, role)
+        derive_fields_keep(ranked, [_ROLE]).write.mode("overwrite").partitionBy(_ROLE).parquet(work)
 
     def mark_done(self, batch_id: int, window_end: str) -> None:
         """Record that a batch was merged and where its received_time window
