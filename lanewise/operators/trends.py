@@ -58,6 +58,28 @@ def daily_volume_trend(r: DataFrame) -> DataFrame:
     return daily_trend(r, {"lane_count": "avg_total_count"})
 
 
+CLASS_MEASURES = {
+    "small_class_count": "avg_total_small",
+    "medium_class_count": "avg_total_medium",
+    "large_class_count": "avg_total_large",
+}
+
+
+def daily_class_trend(r: DataFrame) -> DataFrame:
+    """Daily detector means of the small, medium and large class totals."""
+    return daily_trend(r, CLASS_MEASURES)
+
+
+def daily_occupancy_trend(r: DataFrame) -> DataFrame:
+    """Daily detector means of summed occupancy."""
+    return daily_trend(r, {"lane_occupancy": "avg_total_occupancy"})
+
+
+def daily_speed_trend(r: DataFrame) -> DataFrame:
+    """Daily detector means of summed speed (a total, not a mean speed)."""
+    return daily_trend(r, {"lane_speed": "avg_total_speed"})
+
+
 def hourly_detector_volume(r: DataFrame) -> DataFrame:
     """Vehicles per (reading_hour, detector_id); NULL keys are group values."""
     return r.groupBy("reading_hour", "detector_id").agg(

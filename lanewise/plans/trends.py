@@ -21,6 +21,21 @@ def daily_volume_trend(spark: SparkSession, folder: str) -> DataFrame:
     return t.daily_volume_trend(clean_readings_at(spark, folder))
 
 
+def daily_class_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily detector means of the three size-class totals."""
+    return t.daily_class_trend(clean_readings_at(spark, folder))
+
+
+def daily_occupancy_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily detector means of summed occupancy."""
+    return t.daily_occupancy_trend(clean_readings_at(spark, folder))
+
+
+def daily_speed_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily detector means of summed speed."""
+    return t.daily_speed_trend(clean_readings_at(spark, folder))
+
+
 def hourly_detector_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles per detector and clock hour."""
     return t.hourly_detector_volume(clean_readings_at(spark, folder))
@@ -77,6 +92,9 @@ def _detector_mean_sql(bucket: str, measures: dict, where: str = "") -> str:
 
 DAILY_TREND_REPORT_SQL = _detector_mean_sql("reading_date", t.DAILY_MEASURES)
 DAILY_VOLUME_TREND_SQL = _detector_mean_sql("reading_date", {"lane_count": "avg_total_count"})
+DAILY_CLASS_TREND_SQL = _detector_mean_sql("reading_date", t.CLASS_MEASURES)
+DAILY_OCCUPANCY_TREND_SQL = _detector_mean_sql("reading_date", {"lane_occupancy": "avg_total_occupancy"})
+DAILY_SPEED_TREND_SQL = _detector_mean_sql("reading_date", {"lane_speed": "avg_total_speed"})
 HOURLY_VOLUME_TREND_SQL = _detector_mean_sql(
     "reading_hour", {"lane_count": "avg_total_count"}, "WHERE reading_hour IS NOT NULL")
 HOURLY_DETECTOR_VOLUME_SQL = over_clean(

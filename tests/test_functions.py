@@ -55,3 +55,18 @@ def test_split_bucket_matches_md5_rule(spark):
 def test_weekday_is_iso(spark):
     df = spark.createDataFrame([(dt.date(2023, 11, 13),), (dt.date(2023, 11, 19),)], "d date")
     assert [r[0] for r in df.select(weekday(F.col("d"))).collect()] == [1, 7]
+
+
+def test_preparation_steps(spark):
+    from lanewise.operators.prepare import add_time_buckets, decode_clocks, normalize_columns, parse_device_id
+
+    df = spark.createDataFrame(
+        [("WV-1-N", 93000, 0, dt.datetime(2023, 11, 16, 9, 30), 11, 16)],
+        "`device-id` string, `start-ime` int, `end-time` int, `cst-time` timestamp_ntz, month int, day int",
+    )
+    out = df.transform(normalize_columns).transform(decode_clocks).transform(parse_device_id)
+    out = out.transform(add_time_buckets).collect()[0]
+    assert (out.start_clock, out.end_clock, out.site_key, out.device_direction) == ("09:30:00", "00:00:00", "WV-1", "N")
+    assert out.reading_hour == dt.datetime(2023, 11, 16, 9, 0)
+    fixed = df.transform(normalize_columns).transform(lambda d: add_time_buckets(d, year=2022)).collect()[0]
+    assert fixed.reading_date == dt.date(2022, 11, 16)
