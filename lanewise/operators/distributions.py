@@ -103,21 +103,32 @@ def approx_iqr_fences(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, accur
     return _with_fences(out.orderBy("ord"), k)
 
 
-def flag_outliers(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, fences: DataFrame = None) -> DataFrame:
+def fence_values(fences: DataFrame) -> dict:
+    """{column_name: (lower_fence, upper_fence)} of a fences table; a few
+    numbers per column, so collecting them is bounded."""
+    return {r["column_name"]: (r["lower_fence"], r["upper_fence"]) for r in fences.collect()}
+
+
+def flag_outliers(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, fences=None) -> DataFrame:
     """Add total_outliers: how many of `cols` lie strictly outside their global
     fences.  NULL values, values on a fence and columns without fences score 0.
 
-    The fences are a few numbers, attached as scalar subqueries: Spark runs
-    them once, merges them into one job and inlines the values, so the scan
-    of `df` needs no join.
+    The fences (a DataFrame like `iqr_fences`' or a dict of column ->
+    (lower, upper)) are computed in one job and applied as constants, so the
+    flagging is a plain projection of `df`.  Pass a materialized `df` to
+    avoid computing it twice.
     """
-    fences = fences if fences is not None else iqr_fences(df, cols, k)
+    if fences is None:
+        fences = iqr_fences(df, cols, k)
+    if isinstance(fences, DataFrame):
+        fences = fence_values(fences)
     score = F.lit(0)
     for c in cols:
-        lo = fences.where(F.col("column_name") == c).select("lower_fence").scalar()
-        hi = fences.where(F.col("column_name") == c).select("upper_fence").scalar()
+        lo, hi = fences.get(c, (None, None))
+        if lo is None or hi is None:
+            continue
         v = F.col(c).cast("double")
-        out = F.coalesce((v < lo) | (v > hi), F.lit(False))
+        out = F.coalesce((v < F.lit(float(lo))) | (v > F.lit(float(hi))), F.lit(False))
         score = score + F.when(out, 1).otherwise(0)
     return df.withColumn("total_outliers", score.cast("int"))
 

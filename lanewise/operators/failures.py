@@ -43,33 +43,39 @@ def declining_sensors(r: DataFrame, min_days: int = 7, origin: str = "2023-11-01
 
 def failure_episodes(r: DataFrame) -> DataFrame:
     """Outage episodes: maximal runs of a lane's failure readings, each exactly
-    one interval after the previous one.
-
-    A failure reading starts an episode when the lane has no failure reading
-    one interval earlier, and ends one when it has none one interval later.
-    Both tests are equi-joins on (lane, time), hashed on the time as well as
-    the lane, so a lane with a long history is spread over many tasks.  Only
-    the start and end rows are then paired in time order per lane; since a
-    lane has one reading per interval, an episode's length follows from its
-    start and end.
+    one interval after the lane's previous reading.
+
+    One window per lane, ordered by time, marks the readings that start a
+    new run: a failure whose previous reading of the lane is not a failure
+    one interval earlier.  A running sum of those marks numbers the runs, and
+    a grouping per run gives start, end and length.  Clean readings hold one
+    row per lane and interval start, so a lane's window holds at most one
+    row per interval of the period, however busy its device is; only five
+    narrow columns are shuffled.
     """
     step = F.expr(f"INTERVAL {INTERVAL_MINUTES} MINUTES")
-    fails = _where_all_known(r, LANE + ["cst_time"]).where(is_sensor_failure()).select(*LANE, "cst_time")
-    prev = fails.select(*LANE, (F.col("cst_time") + step).alias("cst_time"))
-    nxt = fails.select(*LANE, (F.col("cst_time") - step).alias("cst_time"))
-    starts = fails.join(prev, LANE + ["cst_time"], "left_anti")
-    ends = fails.join(nxt, LANE + ["cst_time"], "left_anti")
-    by_time = Window.partitionBy(*LANE).orderBy("cst_time")
-    s = starts.withColumn("k", F.row_number().over(by_time)).withColumnRenamed("cst_time", "episode_start")
-    e = ends.withColumn("k", F.row_number().over(by_time)).withColumnRenamed("cst_time", "last_time")
-    ep = s.join(e, LANE + ["k"])
-    minutes = (F.unix_timestamp(F.col("last_time").cast("timestamp")) -
-               F.unix_timestamp(F.col("episode_start").cast("timestamp"))) / 60
-    return ep.select(
-        *LANE,
-        "episode_start",
-        (F.col("last_time") + step).alias("episode_end"),
-        (minutes / INTERVAL_MINUTES + 1).cast("bigint").alias("n_readings"),
+    rows = _where_all_known(r, LANE + ["cst_time"]).select(
+        *LANE, "cst_time", is_sensor_failure().alias("fail")
+    )
+    w = Window.partitionBy(*LANE).orderBy("cst_time")
+    continues = (
+        F.col("fail")
+        & F.coalesce(F.lag("fail").over(w), F.lit(False))
+        & F.coalesce(F.lag("cst_time").over(w) == F.col("cst_time") - step, F.lit(False))
+    )
+    marked = rows.withColumn("starts", F.when(continues, 0).otherwise(1))
+    numbered = marked.withColumn(
+        "episode", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return (
+        numbered.where("fail")
+        .groupBy(*LANE, "episode")
+        .agg(
+            F.min("cst_time").alias("episode_start"),
+            (F.max("cst_time") + step).alias("episode_end"),
+            F.count(F.lit(1)).alias("n_readings"),
+        )
+        .drop("episode")
     )
 
 
@@ -147,28 +153,28 @@ def persistent_congestion_sites(r: DataFrame, threshold: float = 35.0) -> DataFr
     """Sites whose hourly mean speed is often below `threshold`, and the longest
     run of consecutive slow hours.
 
-    Runs are found by numbering slow hours per site: consecutive hours share
-    (hour index - row number), so each run is one group.  The window sees at
-    most one row per site and hour.
+    Runs are numbered without a self-join: among a site's slow hours in
+    time order, consecutive hours share (hour index - row number).  One
+    grouping per (site, slow, run) and one per site then give the hour
+    counts and the longest run.  The window sees at most one row per site
+    and hour.
     """
     rows = _where_all_known(r, ["site_key", "reading_hour", "lane_speed"])
     hourly = rows.groupBy("site_key", "reading_hour").agg(F.avg("lane_speed").alias("mean_speed"))
-    hourly = hourly.withColumn("slow", F.col("mean_speed") < threshold)
-    per_site = hourly.groupBy("site_key").agg(
-        F.count(F.lit(1)).alias("n_hours"),
-        F.count_if("slow").alias("n_slow_hours"),
-    )
     hour_index = (F.unix_timestamp(F.col("reading_hour").cast("timestamp")) / 3600).cast("bigint")
-    slow = hourly.where("slow").withColumn("h", hour_index)
-    w = Window.partitionBy("site_key").orderBy("h")
+    hourly = hourly.select("site_key", (F.col("mean_speed") < threshold).alias("slow"), hour_index.alias("h"))
+    w = Window.partitionBy("site_key", "slow").orderBy("h")
     runs = (
-        slow.withColumn("grp", F.col("h") - F.row_number().over(w))
-        .groupBy("site_key", "grp")
-        .agg(F.count(F.lit(1)).alias("run"))
-        .groupBy("site_key")
-        .agg(F.max("run").alias("longest_slow_run"))
+        hourly.withColumn("run", F.col("h") - F.row_number().over(w))
+        .groupBy("site_key", "slow", "run")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_site = runs.groupBy("site_key").agg(
+        F.sum("n").cast("bigint").alias("n_hours"),
+        F.sum(F.when(F.col("slow"), F.col("n")).otherwise(0)).cast("bigint").alias("n_slow_hours"),
+        F.max(F.when(F.col("slow"), F.col("n"))).alias("longest_slow_run"),
     )
-    return per_site.join(runs, "site_key", "left").select(
+    return per_site.select(
         "site_key",
         "n_hours",
         "n_slow_hours",

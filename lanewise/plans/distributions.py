@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lanewise.operators import distributions as d
 from lanewise.operators.trends import detector_day_totals
 from lanewise.plans.readings import clean_readings_at, over_clean, write_table
-from lanewise.plans_support import output_dir
+from lanewise.plans_support import materialize, output_dir
 from lanewise.schema import CLEAN_READINGS_COLUMNS
 
 
@@ -22,8 +22,9 @@ def approx_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each clean reading with its number of outlying measures."""
-    r = clean_readings_at(spark, folder)
+    """Each clean reading with its number of outlying measures.  The clean
+    readings are materialized once; the fences and the flags read them."""
+    r = materialize(clean_readings_at(spark, folder).select("record_id", *d.OUTLIER_COLUMNS))
     return d.flag_outliers(r).select("record_id", *d.OUTLIER_COLUMNS, "total_outliers")
 
 
@@ -42,7 +43,7 @@ def outlier_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of the clean readings and of those without outliers."""
-    return d.outlier_shape(clean_readings_at(spark, folder))
+    return d.outlier_shape(materialize(clean_readings_at(spark, folder)))
 
 
 def daily_box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +52,10 @@ def daily_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Binned point counts of three pairs of detector-day totals."""
-    return d.measure_pairs(detector_day_totals(clean_readings_at(spark, folder)))
+    """Binned point counts of three pairs of detector-day totals.  The
+    totals (one row per detector and day) are materialized once, since the
+    ranges and the binning both read them."""
+    return d.measure_pairs(materialize(detector_day_totals(clean_readings_at(spark, folder))))
 
 
 _LONG_VALUES = """,

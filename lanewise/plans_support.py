@@ -2,6 +2,7 @@
 folder that jobs write to."""
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet under the session's shared checkpoint folder and
+    return a DataFrame reading it, cutting the lineage.
+
+    Used where a job reads the same derived rows more than once, so they are
+    computed once.  Parquet keeps the copy columnar, so later reads prune
+    columns and push filters down; a lost executor's work is re-read from
+    the written files, not recomputed.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lanewise-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, folder: str, job: str) -> str:
     """Folder for the tables a job writes from a dataset folder.
 
