@@ -174,3 +174,21 @@ LARGE_VEHICLE_SHARE_BY_COUNTY_SQL = over_clean(
     + "WHERE r.small_class_count IS NOT NULL AND r.medium_class_count IS NOT NULL "
     "AND r.large_class_count IS NOT NULL GROUP BY 1)",
     more_ctes=_COUNTY_OF_POINT)
+
+# County geometries as nested [lon, lat] arrays with their bounding box.
+INGEST_BOUNDARIES_SQL = """
+WITH p AS (
+  SELECT feature_id AS county_id, county_name, county_code,
+         CASE json_extract_string(geometry, '$.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])
+         END AS polygons
+  FROM county_boundaries
+)
+SELECT county_id, county_name, county_code, polygons,
+       list_min(list_transform(flatten(flatten(polygons)), lambda pt: pt[1])) AS min_lon,
+       list_max(list_transform(flatten(flatten(polygons)), lambda pt: pt[1])) AS max_lon,
+       list_min(list_transform(flatten(flatten(polygons)), lambda pt: pt[2])) AS min_lat,
+       list_max(list_transform(flatten(flatten(polygons)), lambda pt: pt[2])) AS max_lat
+FROM p WHERE polygons IS NOT NULL
+"""
