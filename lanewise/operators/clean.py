@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.ids import site_key
 from lanewise.functions.time import clock_text, reading_date, reading_hour
-from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, READING_IDENTITY
+from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, READING_IDENTITY_SORTED
 
 _RANK = "_delivery_rank"
 
@@ -21,7 +21,7 @@ def delivery_order():
     return [F.col("received_time").desc(), F.col("record_id").desc()]
 
 
-def latest_delivery(raw: DataFrame, identity=READING_IDENTITY) -> DataFrame:
+def latest_delivery(raw: DataFrame, identity=READING_IDENTITY_SORTED) -> DataFrame:
     """Keep the newest delivery of each reading.
 
     Readings are identified by `identity`, NULL matching NULL (window

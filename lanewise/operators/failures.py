@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.clean import delivery_order
 from lanewise.operators.quality import is_sensor_failure
-from lanewise.schema import INTERVAL_MINUTES, INTERVALS_PER_DAY, LANE, READING_IDENTITY
+from lanewise.schema import INTERVAL_MINUTES, INTERVALS_PER_DAY, LANE, READING_IDENTITY_SORTED
 
 def _where_all_known(df: DataFrame, cols) -> DataFrame:
     cond = F.lit(True)
@@ -128,12 +128,12 @@ def superseded_readings(raw: DataFrame) -> DataFrame:
     one row.  One window over the reading identity (NULL matching NULL) then
     orders the distinct records newest first; the first is the kept one.
     """
-    records = raw.groupBy(*READING_IDENTITY, "record_id").agg(
+    records = raw.groupBy(*READING_IDENTITY_SORTED, "record_id").agg(
         F.first("received_time").alias("received_time"),
         F.first("lane_count").alias("lane_count"),
         F.first("status").alias("status"),
     )
-    w = Window.partitionBy(*READING_IDENTITY).orderBy(*delivery_order())
+    w = Window.partitionBy(*READING_IDENTITY_SORTED).orderBy(*delivery_order())
     kept = F.first(F.struct("record_id", "received_time", "lane_count", "status")).over(w)
     marked = records.select("record_id", "received_time", "lane_count", "status", kept.alias("kept"))
     losers = marked.where(F.col("record_id") != F.col("kept.record_id"))

@@ -38,6 +38,11 @@ CLEAN_READINGS_COLUMNS = RAW_READINGS_COLUMNS + DERIVED_COLUMNS
 # A reading is one lane's interval; the feed may deliver it several times.
 READING_IDENTITY = ["device_id", "detector_id", "lane_id", "cst_time"]
 
+# The same key, ordered for sorting: the timestamp first gives Spark's sorter
+# a numeric, high-cardinality prefix to compare, instead of device ids that
+# share long common prefixes.
+READING_IDENTITY_SORTED = ["cst_time", "lane_id", "detector_id", "device_id"]
+
 # A physical lane of a detector.
 LANE = ["device_id", "detector_id", "lane_id"]
 

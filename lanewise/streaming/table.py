@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise.operators.clean import delivery_order, derive_fields_keep
-from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_IDENTITY
+from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_IDENTITY_SORTED
 from lanewise.streaming import fs
 
 PARTITION = "cst_date"
@@ -109,7 +109,7 @@ class CleanReadingsTable:
         dates = [row[0] for row in batch.select(F.to_date("cst_time")).distinct().collect()]
         before = self._partitions(dates).select(*RAW_READINGS_COLUMNS, F.lit(0).alias(_ORIGIN))
         arrived = batch.select(*RAW_READINGS_COLUMNS, F.lit(1).alias(_ORIGIN))
-        w = Window.partitionBy(*READING_IDENTITY).orderBy(*delivery_order(), F.col(_ORIGIN).asc())
+        w = Window.partitionBy(*READING_IDENTITY_SORTED).orderBy(*delivery_order(), F.col(_ORIGIN).asc())
         top = F.row_number().over(w) == 1
         from_batch = F.col(_ORIGIN) == 1
         role = (
