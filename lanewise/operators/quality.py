@@ -148,42 +148,37 @@ def readings_quality_audit(r: DataFrame) -> DataFrame:
     """One row per check: rows meeting it, distinct devices among them and
     their share of all readings.
 
-    All checks are evaluated in one pass: each row is expanded to the checks
-    it meets plus a row-total marker (`explode` of a filtered array), then a
-    single aggregation counts rows and distinct devices per check.  Checks
-    nobody meets still appear, with zero counts.
+    Two aggregations, no row multiplication: per device, each check's row
+    count (combined inside each task before the shuffle); then one global
+    row that sums the counts and counts the devices with any such row
+    (NULL device ids count rows but not devices).  Checks nobody meets
+    still appear, with zero counts.
     """
-    total_marker = "__all_rows__"
-    names = [name for name, _ in AUDIT_CHECKS]
-    met = F.filter(
-        F.array(
-            F.lit(total_marker),
-            *[F.when(pred(), F.lit(name)) for name, pred in AUDIT_CHECKS],
-        ),
-        lambda x: x.isNotNull(),
+    per_device = r.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(pred()).alias(name) for name, pred in AUDIT_CHECKS],
     )
-    per_check = (
-        r.select(F.explode(met).alias("check"), "device_id")
-        .groupBy("check")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("device_id").alias("n_devices"),
-        )
+    known = F.col("device_id").isNotNull()
+    totals = per_device.agg(
+        F.sum("_all").alias("_all"),
+        *[F.sum(name).alias(f"{name}__rows") for name, _ in AUDIT_CHECKS],
+        *[F.count_if(known & (F.col(name) > 0)).alias(f"{name}__devices") for name, _ in AUDIT_CHECKS],
     )
-    spark = r.sparkSession
-    checks = spark.createDataFrame(
-        [(i, n) for i, n in enumerate([total_marker] + names)], "ord int, check string"
+    checks = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("ord"),
+                F.lit(name).alias("check"),
+                F.coalesce(F.col(f"{name}__rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+                F.coalesce(F.col(f"{name}__devices"), F.lit(0)).cast("bigint").alias("n_devices"),
+                F.try_divide(F.col(f"{name}__rows"), F.col("_all")).cast("double").alias("share"),
+            )
+            for i, (name, _) in enumerate(AUDIT_CHECKS)
+        ]
     )
-    # At most nine rows on each side; the share needs the total row, so one
-    # unpartitioned window over those nine rows is enough.
-    everything = Window.partitionBy()
-    n_total = F.max(F.when(F.col("check") == total_marker, F.col("n_rows"))).over(everything)
     return (
-        checks.join(F.broadcast(per_check), "check", "left")
-        .withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
-        .withColumn("n_devices", F.coalesce("n_devices", F.lit(0)).cast("bigint"))
-        .withColumn("share", F.try_divide(F.col("n_rows"), n_total).cast("double"))
-        .where(F.col("check") != total_marker)
+        totals.select(F.explode(checks).alias("c"))
+        .select("c.*")
         .orderBy("ord")
         .select("check", "n_rows", "n_devices", "share")
     )

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise import __version__
+
 OUTPUT_DIR_SETTING = "spark.lanewise.output.dir"
 
 
@@ -51,10 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def output_dir(spark: SparkSession, folder: str, job: str) -> str:
     """Folder for the tables a job writes from a dataset folder.
 
-    `lanewise.output.dir` if set, else a subfolder of the shared checkpoint
-    folder; the path depends on the job and the input folder only, so a
-    rerun overwrites its own earlier output instead of adding to it.
+    `spark.lanewise.output.dir` if set, else a subfolder of the shared
+    checkpoint folder.  The path depends on the library version, the job
+    and the input folder only, so a rerun overwrites (or, for incremental
+    jobs, resumes) its own earlier output, and a new version never resumes
+    state written in an older layout.
     """
     base = spark.conf.get(OUTPUT_DIR_SETTING, None) or f"{shared_dir(spark)}/lanewise"
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{tag}/{job}"
+    return f"{base.rstrip('/')}/v{__version__}/{tag}/{job}"
