@@ -50,9 +50,11 @@ def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings that break a field rule, with the sorted rule names.
-    Rows stay in the clean table; this is a side output for review."""
-    return rule_violations(clean_readings_at(spark, folder))
+    """Clean readings that break a field rule, with the sorted rule names,
+    written as a table of their own.  Rows stay in the clean table; this is
+    a side output for review."""
+    out = output_dir(spark, folder, "invalid_readings")
+    return write_table(rule_violations(clean_readings_at(spark, folder)), out)
 
 
 def schema_overview(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,20 @@ def test_approx_distinct_small_counts_exact(spark):
     rows = [reading(i + 1, detector_id=f"D{i}", device_id=f"X-{i % 7}-N") for i in range(90)]
     out = f.approx_distinct_detectors_by_day(clean_readings(raw_frame(spark, rows))).collect()[0]
     assert (out.approx_detectors, out.approx_devices) == (90, 7)
+
+
+def test_distinct_sketch_exact_up_to_100_and_close_beyond(spark):
+    from pyspark.sql import functions as F
+
+    groups = spark.range(1, 301).select(F.col("id").alias("g"))
+    ids = groups.withColumn("i", F.explode(F.sequence(F.lit(1), F.col("g")))).select(
+        "g", F.concat(F.lit("D"), (F.col("i") * 7919 + F.col("g")).cast("string")).alias("detector_id"),
+        F.concat(F.lit("X-"), F.col("i").cast("string"), F.lit("-N")).alias("device_id"),
+        F.col("g").cast("int").alias("reading_date"),
+    )
+    out = f.approx_distinct_detectors_by_day(ids).collect()
+    for r in out:
+        n = r.reading_date
+        if n <= 100:
+            assert (r.approx_detectors, r.approx_devices) == (n, n)
+        assert abs(r.approx_detectors - n) <= 0.05 * n
