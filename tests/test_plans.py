@@ -16,12 +16,24 @@ def test_no_python_evaluation_in_reports(spark, data_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
+def test_scan_prunes_columns(spark, data_dir):
     df = quality.zero_occupancy_by_direction(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "ReadSchema" in plan and "small_class_count" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_identity_filters_reach_the_scan(spark, data_dir):
+    # Filters on the reading identity pass the deduplication window (they
+    # hold for every delivery of a reading alike); filters on measures must
+    # not, since a correction can change the measure.
+    from lanewise.plans import failures
+
+    plan = _plan(failures.failure_episodes(spark, f"{data_dir}/sf0.001"))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "isnotnull(cst_time" in scan and "isnotnull(device_id" in scan
+    assert "lane_speed" not in scan
+
+
 def test_locations_join_is_broadcast(spark, data_dir):
     df = geo.attach_locations(spark, f"{data_dir}/sf0.001")
     assert "BroadcastHashJoin" in _plan(df)
