@@ -15,4 +15,4 @@ Layout:
     streaming   incremental merge of the raw feed and views kept up to date
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

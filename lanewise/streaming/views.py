@@ -1,11 +1,10 @@
 """Grouped sums kept up to date from the signed changes of each merge.
 
 A view's state holds, per group, sums of signed contributions of the kept
-readings.  Applying a batch adds the batch's changes to the previous state:
-a correction contributes -1 times the record it replaced and +1 times
-itself, so counts go down as well as up.  Each batch writes a full state
-snapshot to its own folder, computed from the snapshot of an earlier batch,
-so re-running a batch rewrites the same snapshot instead of adding twice.
+readings.  Applying a batch adds the batch's changes to the state: a
+correction contributes -1 times the record it replaced and +1 times itself,
+so counts go down as well as up.  Only the date partitions a batch touches
+are rewritten, so a batch costs what it changes, not the size of the state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,50 +15,61 @@ from lanewise.streaming import fs
 
 
 class IncrementalAggregate:
-    """Sums of `measures` (name -> column over change rows) per `keys`."""
-
-    def __init__(self, spark: SparkSession, path: str, keys, measures: dict, key_types: dict):
+    """Sums of `measures` (name -> column over change rows) per `keys`,
+    stored as Parquet partitioned by the date key `by`.
+
+    A batch reads the state of the dates its changes touch, adds the
+    changes, writes the result to a per-batch folder and then replaces only
+    those date partitions.  A batch run again after a stop finds its folder
+    and re-applies it instead of adding its changes twice.  Groups whose
+    sums return to zero stay as zero rows (so their date partition is still
+    rewritten) and are left out by `current`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys, measures: dict, key_types: dict, by: str):
         self.spark = spark
-        self.key_types = dict(key_types)
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.by = by
         self.measures = dict(measures)
         self.measures.setdefault("n_rows", F.lit(1))
+        self.key_types = dict(key_types)
+        cols = [f"{k} {self.key_types[k]}" for k in self.keys] + [f"{m} bigint" for m in self.measures]
+        self.schema = ", ".join(cols)
 
-    def _snapshots(self) -> list:
-        ids = []
-        for n in fs.child_names(self.spark, self.path):
-            if n.startswith("batch=") and fs.completed(self.spark, f"{self.path}/{n}"):
-                ids.append(int(n.split("=", 1)[1]))
-        return sorted(ids)
-
-    def _snapshot(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/batch={batch_id}")
-
-    def _empty(self, like: DataFrame) -> DataFrame:
-        return like.limit(0)
+    def _stored(self) -> DataFrame:
+        if not any(n.startswith(f"{self.by}=") for n in fs.child_names(self.spark, self.path)):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        delta = changes.groupBy(*self.keys).agg(
-            *[F.sum(F.col("sign") * expr).cast("bigint").alias(name) for name, expr in self.measures.items()]
-        )
-        earlier = [b for b in self._snapshots() if b < batch_id]
-        prev = self._snapshot(earlier[-1]) if earlier else self._empty(delta)
-        state = (
-            prev.unionByName(delta)
-            .groupBy(*self.keys)
-            .agg(*[F.sum(name).cast("bigint").alias(name) for name in self.measures])
-            .where(F.col("n_rows") != 0)
+        work = f"{self.path}/_batches/batch={batch_id}"
+        if not fs.completed(self.spark, work):
+            delta = changes.groupBy(*self.keys).agg(
+                *[F.sum(F.col("sign") * expr).cast("bigint").alias(name) for name, expr in self.measures.items()]
+            )
+            # One value per day the batch's changes touch.
+            days = [row[0] for row in delta.select(self.by).distinct().collect()]
+            known = [d for d in days if d is not None]
+            touched = F.col(self.by).isin(known) if known else F.lit(False)
+            if any(d is None for d in days):
+                touched = touched | F.col(self.by).isNull()
+            before = self._stored().where(touched)
+            state = before.unionByName(delta).groupBy(*self.keys).agg(
+                *[F.sum(name).cast("bigint").alias(name) for name in self.measures]
+            )
+            state.write.mode("overwrite").parquet(work)
+        (
+            self.spark.read.schema(self.schema).parquet(work)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.by)
+            .parquet(self.path)
         )
-        state.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def current(self) -> DataFrame:
-        """The latest state, or an empty frame before the first batch."""
-        snaps = self._snapshots()
-        if snaps:
-            return self._snapshot(snaps[-1])
-        cols = ", ".join([f"{k} {self.key_types[k]}" for k in self.keys] + [f"{m} bigint" for m in self.measures])
-        return self.spark.createDataFrame([], cols)
+        """The groups with at least one kept reading."""
+        return self._stored().where(F.col("n_rows") != 0).select(*self.keys, *self.measures)
 
 
 def _known(c: str) -> Column:
@@ -73,6 +83,7 @@ def daily_volume_state(spark: SparkSession, path: str) -> IncrementalAggregate:
         spark, path, ["reading_date", "detector_id"],
         {"total_count": F.coalesce(F.col("lane_count"), F.lit(0)), "n_known": _known("lane_count")},
         {"reading_date": "date", "detector_id": "string"},
+        by="reading_date",
     )
 
 
@@ -89,6 +100,7 @@ def failure_count_state(spark: SparkSession, path: str) -> IncrementalAggregate:
         spark, path, ["device_id", "reading_date"],
         {"n_failures": F.when(is_sensor_failure(), 1).otherwise(0)},
         {"device_id": "string", "reading_date": "date"},
+        by="reading_date",
     )
 
 
