@@ -25,6 +25,26 @@ def completed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small file holding `text`."""
+    fs_, p = _fs_path(spark, path)
+    out = fs_.create(p, True)
+    try:
+        out.writeUTF(text)
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text written by `write_text`."""
+    fs_, p = _fs_path(spark, path)
+    inp = fs_.open(p)
+    try:
+        return inp.readUTF()
+    finally:
+        inp.close()
+
+
 def child_names(spark: SparkSession, path: str) -> list:
     """Names of the entries directly under `path` (empty if it is missing)."""
     fs, p = _fs_path(spark, path)

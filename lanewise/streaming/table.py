@@ -123,20 +123,14 @@ class CleanReadingsTable:
 
     def mark_done(self, batch_id: int, window_end: str) -> None:
         """Record that a batch was merged and where its received_time window
-        ended (used by batch-at-a-time loading)."""
-        self.spark.createDataFrame([(batch_id, window_end)], "batch_id long, window_end string").write.mode(
-            "overwrite"
-        ).parquet(self._work("commits", batch_id))
+        ended (used by batch-at-a-time loading).  The record is one small
+        file per batch, written after the merge completed."""
+        fs.write_text(self.spark, f"{self.path}/_commits/batch={batch_id:012d}", window_end)
 
     def last_done(self):
         """(batch id, window end) of the last recorded batch, or (-1, None)."""
-        ids = [
-            int(n.split("=", 1)[1])
-            for n in fs.child_names(self.spark, f"{self.path}/_commits")
-            if n.startswith("batch=") and fs.completed(self.spark, f"{self.path}/_commits/{n}")
-        ]
-        if not ids:
+        names = [n for n in fs.child_names(self.spark, f"{self.path}/_commits") if n.startswith("batch=")]
+        if not names:
             return -1, None
-        last = max(ids)
-        row = self.spark.read.parquet(self._work("commits", last)).first()
-        return last, row["window_end"]
+        last = max(names, key=lambda n: int(n.split("=", 1)[1]))
+        return int(last.split("=", 1)[1]), fs.read_text(self.spark, f"{self.path}/_commits/{last}")
