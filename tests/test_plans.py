@@ -28,7 +28,13 @@ def test_identity_filters_reach_the_scan(spark, data_dir):
     # not, since a correction can change the measure.
     from lanewise.plans import failures
 
-    plan = _plan(failures.failure_episodes(spark, f"{data_dir}/sf0.001"))
+    key = "spark.sql.maxMetadataStringLength"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        plan = _plan(failures.failure_episodes(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set(key, old)
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "isnotnull(cst_time" in scan and "isnotnull(device_id" in scan
     assert "lane_speed" not in scan
