@@ -66,3 +66,14 @@ def test_explicit_schema_read(spark, data_dir):
     raw = read_raw_readings(spark, table_path(f"{data_dir}/sf0.001", "detector_readings"))
     assert raw.columns == RAW_READINGS_COLUMNS
     assert clean_readings(raw).count() > 0
+
+
+def test_readings_csv_with_inferred_types(spark, scratch):
+    rows = [reading(1), reading(2, lane_id=2, lane_occupancy=0.0, lane_count=4)]
+    path = f"{scratch}/csv_inferred"
+    write_readings_csv(raw_frame(spark, rows), path)
+    back = read_readings_csv(spark, path, infer=True)
+    assert back.columns == RAW_READINGS_COLUMNS
+    clean = clean_readings(back).orderBy("record_id").collect()
+    assert [r.start_clock for r in clean] == ["08:00:00", "08:00:00"]
+    assert clean[1].lane_count == 4 and clean[0].site_key == "TQ-1"
