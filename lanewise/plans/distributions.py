@@ -2,7 +2,6 @@
 statistics and binned scatter views."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.operators import distributions as d
 from lanewise.operators.trends import detector_day_totals

@@ -1,7 +1,6 @@
 """Ingest of the raw readings feed and checks of what it delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.operators.clean import clean_readings
 from lanewise.operators.failures import late_arrival_profile as _late_arrival_profile

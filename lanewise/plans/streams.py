@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.plans.quality import over_clean
+from lanewise.plans.readings import over_clean
 from lanewise.plans.readings import INGEST_READINGS_SQL
 from lanewise.plans.trends import DAILY_VOLUME_TREND_SQL
 from lanewise.plans_support import output_dir
