@@ -2,15 +2,19 @@
 daily box-plot statistics and binned scatter views.
 
 Exact quartiles are computed without holding a column in one place: values
-are counted per distinct value (a partial aggregation), and a running count
-over the sorted distinct values finds the first value that reaches the
-quartile's share.  The running count is partitioned by column, and a column
-has at most as many rows as it has distinct values.
+are counted per distinct value (a partial aggregation), split into value
+buckets, and running counts over bucket totals and then within the one
+bucket that holds a quartile find the first value that reaches its share.
 """
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.plans_support import materialize
+
 OUTLIER_COLUMNS = ["lane_speed", "lane_count", "lane_occupancy"]
 DAY_TOTAL_MEASURES = ["total_speed", "total_count", "total_occupancy"]
 MEASURE_PAIRS = [
@@ -50,29 +54,94 @@ def _with_fences(stats: DataFrame, k: float) -> DataFrame:
     )
 
 
-def iqr_fences(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
+def _value_buckets(counts: DataFrame, cols, buckets: int, accuracy: int) -> DataFrame:
+    """Add `bucket` to per-value counts: contiguous value ranges holding
+    roughly equal numbers of distinct values.
+
+    The range boundaries are approximate quantiles of the distinct values,
+    a few numbers per column, so they are collected; MLlib's Bucketizer then
+    places each value by binary search.  The boundaries only balance the
+    work: any monotone split of the values gives the same exact quartiles.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    rows = counts.groupBy("column_name").agg(F.percentile_approx("value", probs, accuracy).alias("b")).collect()
+    bounds = {r["column_name"]: sorted(set(r["b"])) for r in rows}
+    parts = []
+    for c in cols:
+        splits = [float("-inf")] + [float(v) for v in bounds.get(c, [])] + [float("inf")]
+        sub = counts.where(F.col("column_name") == c)
+        if len(splits) > 2:
+            sub = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(sub)
+        else:
+            sub = sub.withColumn("bucket", F.lit(0.0))
+        parts.append(sub.withColumn("bucket", F.col("bucket").cast("int")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def iqr_fences(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, max_window_rows: int = 200_000,
+               accuracy: int = 10000) -> DataFrame:
     """Exact discrete quartiles and outlier fences per column.
 
     q1 is the smallest value v with at least 25% of the column's non-NULL
     values <= v, q3 likewise with 75%; NaN counts as missing.  A column with
     no values gets n_values 0 and NULL statistics.
+
+    Values are counted per distinct value (a partial aggregation).  When a
+    column has more than `max_window_rows` distinct values they are split
+    into value buckets of about a quarter of that size, and exact running
+    counts over the bucket totals find the bucket holding each quartile;
+    only that bucket's values are ranked.  No window holds more than about
+    `max_window_rows` rows, however many rows or distinct values the input
+    has.  The per-value counts are materialized in the shared checkpoint
+    folder.
     """
-    counts = _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    by_value = Window.partitionBy("column_name").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    # The per-value counts are read by several jobs (boundaries, buckets,
+    # totals, ranking); they are written once so `df` is read once.
+    counts = materialize(
+        _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    whole = Window.partitionBy("column_name")
-    ranked = counts.select(
+    # Distinct values per column: one number per column.
+    widths = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
+    widest = max([r["d"] for r in widths], default=0)
+    if widest <= max_window_rows:
+        bucketed = counts.withColumn("bucket", F.lit(0))
+    else:
+        buckets = int(math.ceil(4 * widest / max_window_rows))
+        bucketed = _value_buckets(counts, cols, buckets, accuracy)
+    totals = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("bn"))
+    by_bucket = Window.partitionBy("column_name").orderBy("bucket")
+    totals = totals.select(
         "column_name",
-        "value",
-        F.sum("n").over(by_value).alias("cum"),
-        F.sum("n").over(whole).alias("n_values"),
-    )
-    # Integer comparisons (cum * 100 >= p * n) avoid rounding at the boundary.
-    stats = ranked.groupBy("column_name").agg(
-        F.first("n_values").alias("n_values"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("n_values") * 25, F.col("value"))).alias("q1"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("n_values") * 75, F.col("value"))).alias("q3"),
+        "bucket",
+        "bn",
+        F.coalesce(F.sum("bn").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("bn").over(Window.partitionBy("column_name")).alias("n_values"),
+    )
+    # Integer comparisons (count * 100 >= p * n) avoid rounding at the boundary.
+    targets = None
+    for p in (25, 75):
+        hit = totals.where(
+            ((F.col("before") + F.col("bn")) * 100 >= F.col("n_values") * p)
+            & (F.col("before") * 100 < F.col("n_values") * p)
+        ).select("column_name", "bucket", "before", "n_values", F.lit(p).alias("p"))
+        targets = hit if targets is None else targets.unionByName(hit)
+    # At most two target buckets per column.
+    cand = bucketed.join(F.broadcast(targets), ["column_name", "bucket"])
+    by_value = Window.partitionBy("column_name", "p").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cand = cand.withColumn("cum", F.col("before") + F.sum("n").over(by_value))
+    stats = (
+        cand.where(F.col("cum") * 100 >= F.col("n_values") * F.col("p"))
+        .groupBy("column_name")
+        .agg(
+            F.max("n_values").alias("n_values"),
+            F.min(F.when(F.col("p") == 25, F.col("value"))).alias("q1"),
+            F.min(F.when(F.col("p") == 75, F.col("value"))).alias("q3"),
+        )
     )
     out = _columns_frame(df, cols).join(stats, "column_name", "left").withColumn(
         "n_values", F.coalesce("n_values", F.lit(0)).cast("bigint")

@@ -53,3 +53,24 @@ def test_approx_quartiles_are_close(spark):
     exact = d.iqr_fences(df, ["lane_speed"]).collect()[0]
     assert abs(row.q1 - exact.q1) <= 10 and abs(row.q3 - exact.q3) <= 10
     assert row.q1 in vals and row.n_values == 1000
+
+
+def test_exact_quartiles_on_many_distinct_values(spark):
+    import random
+
+    rng = random.Random(3)
+    vals = [round(rng.lognormvariate(0, 1), 6) for _ in range(5000)] + [1.0] * 700 + [None] * 5
+    df = _values(spark, vals)
+    # A small window bound forces the bucketed path (5001 distinct values).
+    row = d.iqr_fences(df, ["lane_speed"], max_window_rows=400).collect()[0]
+    known = sorted(v for v in vals if v is not None)
+    n = len(known)
+
+    def disc(p):
+        for i, v in enumerate(known):
+            if (i + 1) * 100 >= p * n:
+                return v
+
+    assert (row.n_values, row.q1, row.q3) == (n, disc(25), disc(75))
+    plain = d.iqr_fences(df, ["lane_speed"]).collect()[0]
+    assert (plain.q1, plain.q3) == (row.q1, row.q3)
