@@ -70,3 +70,12 @@ def test_preparation_steps(spark):
     assert out.reading_hour == dt.datetime(2023, 11, 16, 9, 0)
     fixed = df.transform(normalize_columns).transform(lambda d: add_time_buckets(d, year=2022)).collect()[0]
     assert fixed.reading_date == dt.date(2022, 11, 16)
+
+
+def test_project_columns(spark):
+    from lanewise.operators.prepare import project_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert project_columns(df, keep=["c", "a"]).columns == ["c", "a"]
+    assert project_columns(df, drop=["b"]).columns == ["a", "c"]
+    assert project_columns(df, keep=["a", "b"], drop=["b"]).columns == ["a"]
