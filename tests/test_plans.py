@@ -49,3 +49,15 @@ def test_broadcast_only_below_bound(spark):
     df = spark.range(10)
     assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().analyzed().toString().lower()
     assert broadcast_if_small(df, 5) is df
+
+
+def test_dedup_limits_each_task_before_the_shuffle(spark, data_dir):
+    from lanewise.operators.clean import clean_readings
+    from lanewise.sources.tables import readings_at
+
+    plan = clean_readings(readings_at(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The partial limit runs below the exchange: copies of one reading are
+    # reduced to one row per map task before anything is shuffled.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    below = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in below
