@@ -13,6 +13,7 @@ Layout:
     operators   DataFrame -> DataFrame building blocks, grouped by subject
     plans       jobs over a folder of tables: each takes (spark, folder)
     streaming   incremental merge of the raw feed and views kept up to date
+    cli         `python -m lanewise JOB FOLDER` runs any job of `plans`
 """
 
 __version__ = "0.2.0"
