@@ -102,8 +102,9 @@ def late_arrival_profile(raw: DataFrame, late_minutes: float = 60.0) -> DataFram
         F.col("cst_time").isNotNull()
     ).distinct()
     end = F.col("cst_time") + F.expr(f"INTERVAL {INTERVAL_MINUTES} MINUTES")
-    micros = F.unix_micros(F.col("received_time").cast("timestamp")) - F.unix_micros(end.cast("timestamp"))
-    lateness = micros / F.lit(60_000_000.0)
+    # Wall-clock difference of two zone-less timestamps; no session time
+    # zone (or daylight-saving change) enters.
+    lateness = F.timestamp_diff("MICROSECOND", end, F.col("received_time")) / F.lit(60_000_000.0)
     return (
         records.select(F.to_date("cst_time").alias("cst_date"), lateness.alias("lateness"))
         .groupBy("cst_date")
@@ -161,7 +162,13 @@ def persistent_congestion_sites(r: DataFrame, threshold: float = 35.0) -> DataFr
     """
     rows = _where_all_known(r, ["site_key", "reading_hour", "lane_speed"])
     hourly = rows.groupBy("site_key", "reading_hour").agg(F.avg("lane_speed").alias("mean_speed"))
-    hour_index = (F.unix_timestamp(F.col("reading_hour").cast("timestamp")) / 3600).cast("bigint")
+    # Hours since 1970-01-01 on the wall clock, independent of the session
+    # time zone, so hours on either side of a daylight-saving change stay
+    # one apart.
+    hour_index = (
+        F.datediff(F.to_date("reading_hour"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
+        + F.hour("reading_hour")
+    )
     hourly = hourly.select("site_key", (F.col("mean_speed") < threshold).alias("slow"), hour_index.alias("h"))
     w = Window.partitionBy("site_key", "slow").orderBy("h")
     runs = (

@@ -103,3 +103,22 @@ def test_location_totals_preserved_with_unique_ids(spark, data_dir):
     total = r.agg(F.sum("lane_count")).first()[0]
     by_loc = g.location_volume(r, locs).agg(F.sum("total_lane_count")).first()[0]
     assert by_loc == total
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
+    from lanewise.operators.failures import late_arrival_profile, persistent_congestion_sites
+    from lanewise.sources.tables import readings_at
+
+    raw = readings_at(spark, f"{data_dir}/sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    out = {}
+    for zone in ["UTC", "America/Chicago"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            out[zone] = (
+                sorted(tuple(r) for r in late_arrival_profile(raw).collect()),
+                sorted(tuple(r) for r in persistent_congestion_sites(clean_readings(raw)).collect()),
+            )
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", old)
+    assert out["UTC"] == out["America/Chicago"]
