@@ -17,7 +17,21 @@ from lanewise.schema import (
     RAW_READINGS_SCHEMA,
 )
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Wall-clock timestamps in the export: date, time and up to six fraction digits.
+_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+
+
+def _wall_clock(text):
+    """A zone-less timestamp from 'yyyy-MM-dd HH:mm:ss[.SSSSSS]' text, built
+    from its fields so no session time zone is involved; NULL when the text
+    does not match or names an impossible time."""
+    part = [F.regexp_extract(text, _TIMESTAMP_PATTERN, i) for i in range(1, 7)]
+    ts = F.try_make_timestamp_ntz(
+        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+        part[3].cast("int"), part[4].cast("int"), part[5].cast("decimal(8,6)"),
+    )
+    # try_make_timestamp_ntz would roll second 60 over into the next minute.
+    return F.when(text.rlike(_TIMESTAMP_PATTERN) & (part[5].cast("decimal(8,6)") < 60), ts)
 
 
 def _typed_from_text(df: DataFrame, names: dict, types: dict) -> DataFrame:
@@ -29,7 +43,7 @@ def _typed_from_text(df: DataFrame, names: dict, types: dict) -> DataFrame:
         text = F.col(f"`{header}`")
         t = types[name]
         if isinstance(t, T.TimestampNTZType):
-            cols.append(F.try_to_timestamp(text, F.lit(_TIMESTAMP_FORMAT)).cast(t).alias(name))
+            cols.append(_wall_clock(text).alias(name))
         elif isinstance(t, T.StringType):
             cols.append(text.alias(name))
         else:

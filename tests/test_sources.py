@@ -77,3 +77,21 @@ def test_readings_csv_with_inferred_types(spark, scratch):
     clean = clean_readings(back).orderBy("record_id").collect()
     assert [r.start_clock for r in clean] == ["08:00:00", "08:00:00"]
     assert clean[1].lane_count == 4 and clean[0].site_key == "TQ-1"
+
+
+def test_wall_clock_parsing(spark):
+    import datetime as dt
+
+    from lanewise.sources.files import _wall_clock
+    from pyspark.sql import functions as F
+
+    texts = ["2023-11-05 01:30:00", "2023-03-12 02:30:00.250000", "2023-11-31 00:00:00", "2023-11-05 01:30:60",
+             "not a time", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = [r[0] for r in df.select(_wall_clock(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2023, 11, 5, 1, 30), dt.datetime(2023, 3, 12, 2, 30, 0, 250000), None, None, None, None]
