@@ -7,7 +7,7 @@ name, and returns one result row per document unless it says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import byte_bpe, decontaminate, language_id, token_lengths
+from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, sharding, token_lengths, topk_search
 from lanewise.sources.tables import table_path
 
 HELD_OUT_FOLDS = 3
@@ -52,3 +52,36 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near equal bytes, with equal texts in one shard."""
+    shards = sharding.assign_shards(read_table(spark, folder, "documents"), n_shards=8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents: one row per line that holds one."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format every conversation and describe what is read back from the result."""
+    turns = chat_format.canonical_turns(conversations.select("conv_id", "turn", "role", "text"), ["conv_id", "turn"])
+    back = chat_format.read_formatted(chat_format.format_turns(turns, "conv_id", ["turn"]))
+    said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    trained = F.concat_ws("", "trained")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches for each embedding whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return topk_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
