@@ -7,7 +7,7 @@ name, and returns one result row per document unless it says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, sharding, suffix_dedup, token_lengths, topk_search
+from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, near_dedup, sharding, suffix_dedup, token_lengths, topk_search
 from lanewise.sources.tables import table_path
 
 HELD_OUT_FOLDS = 3
@@ -91,3 +91,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document once strings of earlier documents are cut."""
     left = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their runs of four words."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)

@@ -7,7 +7,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=32)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     pair = []
