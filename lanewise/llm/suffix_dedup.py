@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lanewise.llm.rolling import mix
 from lanewise.llm.suffix_sort import sort_suffixes
@@ -227,8 +228,6 @@ RESULT = pa.schema([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_span
 
 
 def _remove(docs: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
-    if not docs.num_rows:
-        return pa.table({"doc_id": pa.array([], docs.schema.field("doc_id").type)} | {f.name: pa.array([], f.type) for f in RESULT})
     block = Block(docs)
     repeats = _repeats(block, answers, parts)
     bits = np.zeros(len(repeats.owners), np.uint64)
@@ -248,17 +247,21 @@ def _remove(docs: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
         gone = covered(len(text), windows)
         spans = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
         rows.append((len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-    columns = {f.name: pa.array(values, f.type) for f, values in zip(RESULT, zip(*rows, strict=True), strict=True)}
-    return pa.table({"doc_id": block.rows["doc_id"]} | columns)
+    columns = zip(*rows, strict=True) if rows else [()] * len(RESULT)
+    out = block.rows.drop_columns(["text", "block"])
+    for field, values in zip(RESULT, columns, strict=True):
+        out = out.append_column(field, pa.array(values, field.type))
+    return out
 
 
-def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, spread_blocks: int = SPREAD_BLOCKS) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES, spread_blocks: int = SPREAD_BLOCKS) -> DataFrame:
     """Cut from each text the bytes in 50-byte strings that start in an earlier document.
 
     A document is earlier if its `doc_id`, an integer, is smaller.  Texts count as
     UTF-8 bytes, and strings are judged on the input, not on what is left of it.
-    Returns `doc_id`, `n_bytes`, `n_removed`, `n_spans` (maximal removed runs) and
-    `kept`, the other bytes; a cut may fall inside a character.  Null texts count as
+    Returns `doc_id`, the columns named in `carry`, `n_bytes`, `n_removed`, `n_spans`
+    (maximal removed runs) and `kept`, the other bytes; a cut may fall inside a
+    character.  Other columns are ignored.  Null texts count as
     empty.  Repeats within a document stay, and so do repeats between rows with
     the same id.  A null id counts as larger than all others.
 
@@ -268,15 +271,15 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, spread_block
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(total // block_bytes + 1, spark.sparkContext.defaultParallelism)
-    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block")).repartition(parts, "block")
+    blocks = docs.select("doc_id", *carry, "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block")).repartition(parts, "block")
 
     anchors = blocks.groupBy("block").applyInArrow(lambda t: _list_anchors(t, parts), MESSAGE)
     shared = anchors.groupBy("part").applyInArrow(lambda t: _share_anchors(t, spread_blocks), MESSAGE)
     sent = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda d, a: _send_stretches(d, a, parts), MESSAGE)
     answers = sent.groupBy("part").applyInArrow(_answer, MESSAGE)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    result = StructType([*docs.select("doc_id", *carry).schema, *(StructField(f.name, BinaryType() if f.name == "kept" else LongType()) for f in RESULT)])
     return (
         blocks.groupBy("block")
         .cogroup(shared.unionAll(answers).groupBy("block"))
-        .applyInArrow(lambda d, a: _remove(d, a, parts), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .applyInArrow(lambda d, a: _remove(d, a, parts), result)
     )
