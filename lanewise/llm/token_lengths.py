@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.byte_bpe import load_ranks, rank_file
+from lanewise.plans_support import materialize
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -42,12 +43,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     plus (m - a) * `docs_longer` of a, so the table answers every limit.  Null
     lengths are not counted; an empty table gives an empty result.
     """
-    counts = (
-        lengths.where("n_tokens is not null")
-        .groupBy("n_tokens")
-        .agg(F.count("*").alias("n_docs"))
-        .withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK))
-    )
+    counts = materialize(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
+    counts = counts.withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK))
     # Sums run within blocks of lengths, then over the few block totals.
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum(F.expr("n_docs * n_tokens")).alias("tokens"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
