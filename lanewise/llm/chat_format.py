@@ -52,6 +52,12 @@ def _messages(field: str, role: str, text: str) -> Layout:
     return Layout((f"{field}[].{role}", f"{field}[].{text}"), lambda: F.transform(field, lambda m: turn(m[role], m[text])))
 
 
+def _from_and_value() -> Column:
+    """Messages whose senders are called human and gpt."""
+    role = lambda m: F.when(m["from"] == "human", "user").when(m["from"] == "gpt", TRAINED_ROLE).otherwise(m["from"])
+    return F.transform("conversations", lambda m: turn(role(m), m["value"]))
+
+
 def _with_input() -> Column:
     has_input = F.length(F.coalesce("input", F.lit(""))) > 0
     question = F.when(has_input, F.concat_ws("\n", "instruction", "input")).otherwise(F.col("instruction"))
@@ -63,7 +69,7 @@ LAYOUTS = {
     for layout in (
         _messages("messages", "role", "content"),
         _messages("messages", "role", "text"),
-        _messages("conversations", "from", "value"),
+        Layout(("conversations[].from", "conversations[].value"), _from_and_value),
         Layout(("completion", "prompt"), lambda: F.array(turn("user", "prompt"), turn(TRAINED_ROLE, "completion"))),
         Layout(("prompt", "response"), lambda: F.array(turn("user", "prompt"), turn(TRAINED_ROLE, "response"))),
         Layout(("instruction", "output"), lambda: F.array(turn("user", "instruction"), turn(TRAINED_ROLE, "output"))),
@@ -72,9 +78,6 @@ LAYOUTS = {
     )
 }
 
-# Other names that layouts use for the canonical roles.
-ROLE_NAMES = {"human": "user", "gpt": "assistant"}
-
 
 def canonical_turns(records: DataFrame, keys: list[str]) -> DataFrame:
     """`keys` and `turns` (an array of role and text) of each record.
@@ -106,9 +109,9 @@ def _role_line(role: Column) -> Column:
 
 
 def _role_of(line: Column) -> Column:
-    # Doubled backslashes are held as `<|\\`, which no escaped role contains.
-    held = F.replace(line, F.lit("\\\\"), F.lit("<|\\"))
-    plain = F.replace(F.replace(held, F.lit("\\n"), F.lit("\n")), F.lit("<|\\"), F.lit("\\"))
+    # Doubled backslashes are held as `<|!`, which no escaped role contains.
+    held = F.replace(line, F.lit("\\\\"), F.lit("<|!"))
+    plain = F.replace(F.replace(held, F.lit("\\n"), F.lit("\n")), F.lit("<|!"), F.lit("\\"))
     return unescaped(plain)
 
 
