@@ -7,6 +7,7 @@ from lanewise.plans.readings import INGEST_READINGS_SQL
 from lanewise.plans.trends import DAILY_VOLUME_TREND_SQL
 from lanewise.plans_support import output_dir
 from lanewise.sources.tables import READINGS_TABLE, readings_at, table_path
+from lanewise.streaming import fs
 from lanewise.streaming.feed import run_batches, run_feed
 from lanewise.streaming.table import CleanReadingsTable
 from lanewise.streaming.views import (
@@ -16,6 +17,8 @@ from lanewise.streaming.views import (
     failure_counts,
 )
 
+FILES_PER_BATCH = 100
+
 
 def upsert_latest_readings(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Merge the raw feed into the clean table one received-week at a time;
@@ -26,14 +29,18 @@ def upsert_latest_readings(spark: SparkSession, folder: str, days: int = 7) -> D
 
 def _feed(spark: SparkSession, folder: str):
     """Run the readings stream (resuming from its checkpoint) and return the
-    clean table and the views it keeps up to date."""
-    out = output_dir(spark, folder, "readings_stream")
+    clean table and the views it keeps up to date.
+
+    A landing folder is read in batches of files.  A table that is a single file
+    has a state of its own for each version, so a replaced file is read in full.
+    """
+    source = table_path(folder, READINGS_TABLE)
+    out = output_dir(spark, folder, f"readings_stream{fs.version(spark, source)}")
     views = {
         "daily_volume": daily_volume_state(spark, f"{out}/views/daily_volume"),
         "failure_counts": failure_count_state(spark, f"{out}/views/failure_counts"),
     }
-    run_feed(spark, table_path(folder, READINGS_TABLE), f"{out}/clean_readings",
-             f"{out}/checkpoint", views.values())
+    run_feed(spark, source, f"{out}/clean_readings", f"{out}/checkpoint", views.values(), FILES_PER_BATCH)
     return CleanReadingsTable(spark, f"{out}/clean_readings"), views
 
 

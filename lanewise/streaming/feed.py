@@ -37,52 +37,58 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        table.fold()
     return query
 
 
-def received_batches(raw: DataFrame, days: int) -> list:
-    """Windows [start, end) that cut the deliveries into batches of `days`
-    days of received_time, starting at midnight of the first delivery; the
-    last window ends just after the newest delivery."""
-    lo, hi = raw.agg(F.min("received_time"), F.max("received_time")).first()
-    if lo is None:
-        return []
-    start = _dt.datetime.combine(lo.date(), _dt.time())
-    step = _dt.timedelta(days=days)
-    end_all = hi + _dt.timedelta(microseconds=1)
-    bounds = []
-    while start < end_all:
-        bounds.append((start, min(start + step, end_all)))
-        start += step
-    return bounds
-
+def received_batches(raw: DataFrame, days: int, since=None) -> list:
+    """Windows (first, last), both inclusive, that cut the deliveries from
+    `since` on into batches of `days` days of received_time.
 
-def _ts(value) -> str:
-    return value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+    The first window starts at `since`, or else at midnight of the oldest
+    delivery, and the last one ends with the newest.  Neighbouring windows share
+    an instant: merging a delivery twice changes nothing, and one that arrives
+    with the same received_time as the last merged one is not missed.
+    """
+    oldest, newest = raw.agg(F.min("received_time"), F.max("received_time")).first()
+    if newest is None or (since is not None and newest < since):
+        return []
+    first = since or _dt.datetime.combine(oldest.date(), _dt.time())
+    windows = []
+    while True:
+        last = min(first + _dt.timedelta(days=days), newest)
+        windows.append((first, last))
+        if last >= newest:
+            return windows
+        first = last
 
 
 def run_batches(spark: SparkSession, raw: DataFrame, table_path: str, days: int = 7, views=()) -> DataFrame:
     """Merge the deliveries of a raw table into the clean table in batches of
     `days` days of received_time, oldest first.
 
-    Each merged batch is recorded with the end of its window.  A later run
-    takes only deliveries received at or after the recorded end, so a
-    stopped run resumes with the first batch it had not merged, and rows
-    that arrived since the last run form new batches.  Returns the clean
-    table.
+    A batch's window is written down before the batch is merged.  A run that
+    follows a stopped one first finishes exactly the last window, then goes on
+    from its end, so deliveries that arrived in the meantime are merged too.
+    Returns the clean table.
     """
     table = CleanReadingsTable(spark, table_path)
-    last_id, last_end = table.last_done()
-    pending = raw
-    if last_end is not None:
-        pending = raw.where(F.col("received_time") >= F.lit(last_end).cast("timestamp_ntz"))
-    for k, (lo, hi) in enumerate(received_batches(pending, days)):
-        batch_id = last_id + 1 + k
-        lo_ts = F.lit(_ts(lo)).cast("timestamp_ntz")
-        hi_ts = F.lit(_ts(hi)).cast("timestamp_ntz")
-        batch = pending.where((F.col("received_time") >= lo_ts) & (F.col("received_time") < hi_ts))
-        changes = table.merge(batch, batch_id)
+    folder = f"{table.path}/windows"
+
+    def merge(batch_id: int, first: _dt.datetime, last: _dt.datetime) -> None:
+        inside = F.col("received_time").between(*(F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (first, last)))
+        changes = table.merge(raw.where(inside), batch_id)
         for view in views:
             view.apply(changes, batch_id)
-        table.mark_done(batch_id, _ts(hi))
+
+    started = [int(name) for name in fs.child_names(spark, folder) if name.isdigit()]
+    batch_id, since = max(started, default=-1), None
+    if started:
+        first, since = map(_dt.datetime.fromisoformat, fs.read_text(spark, f"{folder}/{batch_id}").split("|"))
+        merge(batch_id, first, since)
+    for first, last in received_batches(raw, days, since):
+        batch_id += 1
+        fs.write_text(spark, f"{folder}/{batch_id}", f"{first.isoformat()}|{last.isoformat()}")
+        merge(batch_id, first, last)
+    table.fold()
     return table.read()

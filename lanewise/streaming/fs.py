@@ -53,6 +53,33 @@ def child_names(spark: SparkSession, path: str) -> list:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def partition_names(spark: SparkSession, path: str) -> list:
+    """Names of the partition folders (`column=value`) directly under `path`."""
+    return sorted(n for n in child_names(spark, path) if "=" in n and n[0] not in "._")
+
+
+def numbered_segments(spark: SparkSession, path: str) -> dict:
+    """Paths of the complete folders `name=N` under `path` by N, in order."""
+    found = {int(n.split("=")[1]): f"{path}/{n}" for n in partition_names(spark, path)}
+    return {n: found[n] for n in sorted(found) if completed(spark, found[n])}
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written."""
+    fs_, p = _fs_path(spark, path)
+    fs_.delete(p, True)
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a single file, which change when it is
+    replaced; empty for a folder, whose files the stream tells apart itself."""
+    fs_, p = _fs_path(spark, path)
+    if not (fs_.exists(p) and fs_.getFileStatus(p).isFile()):
+        return ""
+    status = fs_.getFileStatus(p)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source can watch.
 

@@ -1,36 +1,30 @@
 """The clean readings table kept up to date batch by batch.
 
-The table is Parquet partitioned by `cst_date`, the calendar date of the
-interval start.  Every delivery of a reading has the same cst_time, so a
-batch only ever touches the partitions of the dates it carries: those are
-read, merged with the batch (newest delivery wins, as in ingest) and
-rewritten with dynamic partition overwrite; the rest of the table is left
-alone.  The cost of a batch therefore grows with the batch and the days it
-spans, not with the table.
-
-A merge first writes every row it ranked, with its role, to a per-batch
-folder, and only then replaces partitions.  The signed changes of the
-batch (+1 for a record that became the kept delivery, -1 for one that
-stopped being it) are read from that folder.  A batch that is run again
-after a stop finds its saved ranking and re-applies it, so nothing is lost
-or counted twice.
+The table is a set of Parquet segments that are written once and never changed:
+
+- `changes/batch=N` holds what batch N changed: a row of sign +1 for each
+  delivery that became the kept one of its reading, and one of sign -1 for the
+  delivery it replaced.
+- `folded/upto=N` holds the kept readings of some dates after batch N.
+
+Reading the table takes each date from its latest fold and resolves only the
+dates that have changed since.  A one-row correction therefore writes two rows,
+whatever the size of the table.  `fold` brings the changed dates up to date; run
+it now and then, so that reading stays cheap.
+
+A segment counts once its write is complete.  A batch run again after a stop
+finds its changes, or computes them from the same table as before.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lanewise.operators.clean import delivery_order, derive_fields_keep
+from lanewise.operators.clean import derive_fields_keep, latest_delivery
 from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_IDENTITY_SORTED
 from lanewise.streaming import fs
 
 PARTITION = "cst_date"
-_ORIGIN = "from_batch"
-_ROLE = "role"
-# Roles of the rows a merge ranks: a stored reading that stays, a delivery
-# that becomes the kept one, a stored reading it replaces, and a delivery
-# that loses (a repeat or an older correction).
-KEPT_STORED, GAINED, LOST, DROPPED = 0, 1, 2, 3
 
 CLEAN_READINGS_SCHEMA = T.StructType(
     list(RAW_READINGS_SCHEMA.fields)
@@ -42,8 +36,12 @@ CLEAN_READINGS_SCHEMA = T.StructType(
         T.StructField("site_key", T.StringType()),
     ]
 )
-_STORED_SCHEMA = T.StructType(list(CLEAN_READINGS_SCHEMA.fields) + [T.StructField(PARTITION, T.DateType())])
-_RANKED_SCHEMA = T.StructType(list(CLEAN_READINGS_SCHEMA.fields) + [T.StructField("role", T.IntegerType())])
+_CHANGES_SCHEMA = T.StructType([*CLEAN_READINGS_SCHEMA.fields, T.StructField("sign", T.IntegerType())])
+
+
+def partition_name(date) -> str:
+    """Name of the partition folder of a date; Spark's own name for NULL."""
+    return f"{PARTITION}={'__HIVE_DEFAULT_PARTITION__' if date is None else date}"
 
 
 class CleanReadingsTable:
@@ -52,85 +50,89 @@ class CleanReadingsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _work(self, kind: str, batch_id: int) -> str:
-        return f"{self.path}/_{kind}/batch={batch_id}"
-
-    def exists(self) -> bool:
-        return fs.exists(self.spark, self.path) and any(
-            n.startswith(f"{PARTITION}=") for n in fs.child_names(self.spark, self.path)
-        )
-
-    def _stored(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], _STORED_SCHEMA)
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
+        self._written = []  # change segments of this run, removed once folded
+
+    def _segments(self, kind: str) -> dict:
+        """Complete segments of a kind by the number of their batch, in order."""
+        return fs.numbered_segments(self.spark, f"{self.path}/{kind}")
+
+    def _partitions(self) -> tuple:
+        """Paths of the latest fold and of all later changes, by partition name."""
+        folds = self._segments("folded")
+        folded, changed = {}, {}
+        for path in folds.values():
+            folded.update((name, f"{path}/{name}") for name in fs.partition_names(self.spark, path))
+        for batch, path in self._segments("changes").items():
+            if batch > max(folds, default=-1):
+                for name in fs.partition_names(self.spark, path):
+                    changed.setdefault(name, []).append(f"{path}/{name}")
+        return folded, changed
+
+    def _load(self, paths, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _current(self, names=None) -> DataFrame:
+        """Kept readings of the named partitions, or of all."""
+        folded, changed = self._partitions()
+        if names is not None:
+            folded, changed = ({n: p for n, p in part.items() if n in names} for part in (folded, changed))
+        still = self._load([p for n, p in folded.items() if n not in changed], CLEAN_READINGS_SCHEMA)
+        if not changed:
+            return still
+        before = self._load([p for n, p in folded.items() if n in changed], CLEAN_READINGS_SCHEMA)
+        gained = self._load([p for paths in changed.values() for p in paths], _CHANGES_SCHEMA).where("sign = 1")
+        return still.unionByName(latest_delivery(before.unionByName(gained.drop("sign"))))
 
     def read(self) -> DataFrame:
         """The current clean readings, with the ingest columns."""
-        return self._stored().select(*CLEAN_READINGS_COLUMNS)
-
-    def _partitions(self, dates) -> DataFrame:
-        known = [d for d in dates if d is not None]
-        cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            cond = cond | F.col(PARTITION).isNull()
-        return self._stored().where(cond)
+        return self._current().select(*CLEAN_READINGS_COLUMNS)
 
     def merge(self, batch_raw: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch of raw deliveries; returns the batch's signed changes."""
-        work = self._work("ranked", batch_id)
-        if not fs.completed(self.spark, work):
-            self._prepare(batch_raw, work)
-        ranked = self.spark.read.schema(_RANKED_SCHEMA).parquet(work)
-        (
-            ranked.where(F.col(_ROLE).isin(KEPT_STORED, GAINED))
-            .select(*CLEAN_READINGS_COLUMNS, F.to_date("cst_time").alias(PARTITION))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
-        sign = F.when(F.col(_ROLE) == GAINED, F.lit(1)).otherwise(F.lit(-1))
-        return ranked.where(F.col(_ROLE).isin(GAINED, LOST)).select(*CLEAN_READINGS_COLUMNS, sign.alias("sign"))
-
-    def _prepare(self, batch_raw: DataFrame, work: str) -> None:
-        """Rank the batch's deliveries together with the stored readings of
-        the dates it touches, in one shuffle on the reading identity, and
-        write every row once with its role.
-
-        Ties (the same record delivered again) go to the stored copy, so a
-        repeat changes nothing.  The top row of each reading is the new
-        content; a batch row on top is a gain, a stored row below the top is
-        a loss, and a batch row below the top is dropped.
+        """Merge a batch of raw deliveries; returns the batch's signed changes.
+
+        Each reading's newest delivery of the batch is compared with the kept
+        one.  A repeat of the kept delivery or an older one changes nothing.
         """
-        batch = batch_raw.select(*RAW_READINGS_COLUMNS)
+        segment = f"{self.path}/changes/batch={batch_id}"
+        if not fs.completed(self.spark, segment):
+            self._write_changes(batch_raw, segment)
+            self._written.append(segment)
+        changed = [f"{segment}/{name}" for name in fs.partition_names(self.spark, segment)]
+        return self._load(changed, _CHANGES_SCHEMA)
+
+    def _write_changes(self, batch_raw: DataFrame, segment: str) -> None:
+        arrived = latest_delivery(batch_raw.select(*RAW_READINGS_COLUMNS))
         # One date per day the batch spans: a short list even for a late batch.
-        dates = [row[0] for row in batch.select(F.to_date("cst_time")).distinct().collect()]
-        before = self._partitions(dates).select(*RAW_READINGS_COLUMNS, F.lit(0).alias(_ORIGIN))
-        arrived = batch.select(*RAW_READINGS_COLUMNS, F.lit(1).alias(_ORIGIN))
-        w = Window.partitionBy(*READING_IDENTITY_SORTED).orderBy(*delivery_order(), F.col(_ORIGIN).asc())
-        top = F.row_number().over(w) == 1
-        from_batch = F.col(_ORIGIN) == 1
-        role = (
-            F.when(top & ~from_batch, F.lit(KEPT_STORED))
-            .when(top & from_batch, F.lit(GAINED))
-            .when(~from_batch, F.lit(LOST))
-            .otherwise(F.lit(DROPPED))
+        dates = batch_raw.select(F.to_date("cst_time")).distinct().collect()
+        kept = self._current({partition_name(row[0]) for row in dates}).select(*RAW_READINGS_COLUMNS)
+        new, old = arrived.select(F.struct("*").alias("new")), kept.select(F.struct("*").alias("old"))
+        same = F.lit(True)
+        for name in READING_IDENTITY_SORTED:
+            same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+        order = ["received_time", "record_id"]
+        newer = F.struct(*(f"new.{name}" for name in order)) > F.struct(*(f"old.{name}" for name in order))
+        gained = new.join(old, same, "left").where(F.col("old").isNull() | newer)
+        signed = F.array(
+            F.struct(F.col("new").alias("row"), F.lit(1).alias("sign")),
+            F.struct(F.col("old").alias("row"), F.lit(-1).alias("sign")),
         )
-        ranked = before.unionByName(arrived).withColumn(_ROLE, role)
-        derive_fields_keep(ranked, [_ROLE]).write.mode("overwrite").partitionBy(_ROLE).parquet(work)
-
-    def mark_done(self, batch_id: int, window_end: str) -> None:
-        """Record that a batch was merged and where its received_time window
-        ended (used by batch-at-a-time loading).  The record is one small
-        file per batch, written after the merge completed."""
-        fs.write_text(self.spark, f"{self.path}/_commits/batch={batch_id:012d}", window_end)
-
-    def last_done(self):
-        """(batch id, window end) of the last recorded batch, or (-1, None)."""
-        names = [n for n in fs.child_names(self.spark, f"{self.path}/_commits") if n.startswith("batch=")]
-        if not names:
-            return -1, None
-        last = max(names, key=lambda n: int(n.split("=", 1)[1]))
-        return int(last.split("=", 1)[1]), fs.read_text(self.spark, f"{self.path}/_commits/{last}")
+        rows = gained.select(F.explode(signed).alias("change")).where("change.row is not null").select("change.row.*", "change.sign")
+        self._write_by_date(derive_fields_keep(rows, ["sign"]), segment)
+
+    def _write_by_date(self, rows: DataFrame, segment: str) -> None:
+        # Rebalancing gathers a date in few files and still splits a large one.
+        dated = rows.withColumn(PARTITION, F.to_date("cst_time")).hint("rebalance", PARTITION)
+        dated.write.mode("overwrite").partitionBy(PARTITION).parquet(segment)
+
+    def fold(self) -> None:
+        """Write the current readings of all dates changed since the last fold."""
+        _, changed = self._partitions()
+        if changed:
+            self._write_by_date(self._current(set(changed)), f"{self.path}/folded/upto={max(self._segments('changes'))}")
+        for segment in self._written:
+            fs.delete(self.spark, segment)
+        self._written = []
+
+    def last_batch(self) -> int:
+        """Number of the last merged batch, or -1."""
+        return max([*self._segments("changes"), *self._segments("folded")], default=-1)

@@ -1,10 +1,8 @@
 """Grouped sums kept up to date from the signed changes of each merge.
 
-A view's state holds, per group, sums of signed contributions of the kept
-readings.  Applying a batch adds the batch's changes to the state: a
-correction contributes -1 times the record it replaced and +1 times itself,
-so counts go down as well as up.  Only the date partitions a batch touches
-are rewritten, so a batch costs what it changes, not the size of the state.
+A correction contributes -1 times the record it replaced and +1 times itself,
+so counts go down as well as up.  A batch appends the sums of its own changes;
+reading a view adds them up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,61 +13,34 @@ from lanewise.streaming import fs
 
 
 class IncrementalAggregate:
-    """Sums of `measures` (name -> column over change rows) per `keys`,
-    stored as Parquet partitioned by the date key `by`.
-
-    A batch reads the state of the dates its changes touch, adds the
-    changes, writes the result to a per-batch folder and then replaces only
-    those date partitions.  A batch run again after a stop finds its folder
-    and re-applies it instead of adding its changes twice.  Groups whose
-    sums return to zero stay as zero rows (so their date partition is still
-    rewritten) and are left out by `current`.
+    """Sums of `measures` (name -> column over change rows) per `keys`.
+
+    Each batch writes one small Parquet folder.  A batch run again after a stop
+    finds its folder and is not added twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys, measures: dict, key_types: dict, by: str):
+    def __init__(self, spark: SparkSession, path: str, keys, measures: dict, key_types: dict):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.by = by
-        self.measures = dict(measures)
-        self.measures.setdefault("n_rows", F.lit(1))
-        self.key_types = dict(key_types)
-        cols = [f"{k} {self.key_types[k]}" for k in self.keys] + [f"{m} bigint" for m in self.measures]
-        self.schema = ", ".join(cols)
-
-    def _stored(self) -> DataFrame:
-        if not any(n.startswith(f"{self.by}=") for n in fs.child_names(self.spark, self.path)):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        self.measures = {**measures, "n_rows": F.lit(1)}
+        self.schema = ", ".join([f"{k} {key_types[k]}" for k in self.keys] + [f"{m} bigint" for m in self.measures])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        work = f"{self.path}/_batches/batch={batch_id}"
-        if not fs.completed(self.spark, work):
-            delta = changes.groupBy(*self.keys).agg(
-                *[F.sum(F.col("sign") * expr).cast("bigint").alias(name) for name, expr in self.measures.items()]
-            )
-            # One value per day the batch's changes touch.
-            days = [row[0] for row in delta.select(self.by).distinct().collect()]
-            known = [d for d in days if d is not None]
-            touched = F.col(self.by).isin(known) if known else F.lit(False)
-            if any(d is None for d in days):
-                touched = touched | F.col(self.by).isNull()
-            before = self._stored().where(touched)
-            state = before.unionByName(delta).groupBy(*self.keys).agg(
-                *[F.sum(name).cast("bigint").alias(name) for name in self.measures]
-            )
-            state.write.mode("overwrite").parquet(work)
-        (
-            self.spark.read.schema(self.schema).parquet(work)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.by)
-            .parquet(self.path)
-        )
+        """Add a batch's changes, once."""
+        segment = f"{self.path}/batch={batch_id}"
+        if fs.completed(self.spark, segment):
+            return
+        sums = [F.sum(F.col("sign") * value).cast("bigint").alias(name) for name, value in self.measures.items()]
+        changes.groupBy(*self.keys).agg(*sums).write.mode("overwrite").parquet(segment)
 
     def current(self) -> DataFrame:
         """The groups with at least one kept reading."""
-        return self._stored().where(F.col("n_rows") != 0).select(*self.keys, *self.measures)
+        segments = fs.numbered_segments(self.spark, self.path).values()
+        if not segments:
+            return self.spark.createDataFrame([], self.schema)
+        added = self.spark.read.schema(self.schema).parquet(*segments).groupBy(*self.keys)
+        return added.agg(*[F.sum(name).alias(name) for name in self.measures]).where("n_rows != 0")
 
 
 def _known(c: str) -> Column:
@@ -83,15 +54,14 @@ def daily_volume_state(spark: SparkSession, path: str) -> IncrementalAggregate:
         spark, path, ["reading_date", "detector_id"],
         {"total_count": F.coalesce(F.col("lane_count"), F.lit(0)), "n_known": _known("lane_count")},
         {"reading_date": "date", "detector_id": "string"},
-        by="reading_date",
     )
 
 
 def daily_volume_trend(state: DataFrame) -> DataFrame:
-    """Daily mean over detectors with a known total, from the view's state."""
-    return state.where(F.col("n_known") > 0).groupBy("reading_date").agg(
-        F.avg("total_count").cast("double").alias("avg_total_count")
-    )
+    """Daily mean over detectors with a known total, from the view's state;
+    NULL for a day on which none is known."""
+    known = F.when(F.col("n_known") > 0, F.col("total_count"))
+    return state.groupBy("reading_date").agg(F.avg(known).cast("double").alias("avg_total_count"))
 
 
 def failure_count_state(spark: SparkSession, path: str) -> IncrementalAggregate:
@@ -100,7 +70,6 @@ def failure_count_state(spark: SparkSession, path: str) -> IncrementalAggregate:
         spark, path, ["device_id", "reading_date"],
         {"n_failures": F.when(is_sensor_failure(), 1).otherwise(0)},
         {"device_id": "string", "reading_date": "date"},
-        by="reading_date",
     )
 
 

@@ -1,11 +1,16 @@
 import datetime as dt
+import os
+import shutil
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewise.operators.clean import clean_readings
 from lanewise.operators.trends import daily_volume_trend
+from lanewise.plans.streams import stream_upsert_latest_readings
 from lanewise.sources.tables import readings_at
+from lanewise.streaming import fs
 from lanewise.streaming.feed import run_batches, run_feed
 from lanewise.streaming.table import CleanReadingsTable
 from lanewise.streaming.views import daily_volume_state, daily_volume_trend as view_trend
@@ -88,13 +93,74 @@ def test_corrections_replays_and_out_of_order(spark, scratch):
     assert view.current().first().n_rows == 2
 
 
+def test_correction_writes_only_its_changes(spark, scratch):
+    table = CleanReadingsTable(spark, f"{scratch}/small-{uuid.uuid4().hex[:8]}")
+    table.merge(raw_frame(spark, [reading(i, lane_id=i) for i in range(1, 50)]), 0)
+    table.fold()
+    later = BASE_TIME + dt.timedelta(days=1)
+    copies = [reading(100, lane_id=7, received_time=later, lane_count=1)] * 20
+    changes = table.merge(raw_frame(spark, [*copies, reading(7, lane_id=7)]), 1)
+    assert sorted((r.record_id, r.sign) for r in changes.collect()) == [(7, -1), (100, 1)]
+    before = _rows(table.read())
+    table.fold()
+    assert _rows(table.read()) == before and len(before) == 49
+    assert fs.child_names(spark, f"{table.path}/changes") == []
+
+
+def _before(raw, when):
+    return raw.where(F.col("received_time") < F.lit(when).cast("timestamp_ntz"))
+
+
 def test_batch_upsert_resumes(spark, scratch, data_dir):
     raw = readings_at(spark, f"{data_dir}/sf0.001")
     path = f"{scratch}/upsert-{uuid.uuid4().hex[:8]}"
-    first = run_batches(spark, raw.where(F.col("received_time") < F.lit("2023-11-20").cast("timestamp_ntz")),
-                        path, days=10)
+    first = run_batches(spark, _before(raw, "2023-11-20"), path, days=10)
     assert first.count() > 0
-    done, _ = CleanReadingsTable(spark, path).last_done()
+    done = CleanReadingsTable(spark, path).last_batch()
     out = run_batches(spark, raw, path, days=10)
-    assert CleanReadingsTable(spark, path).last_done()[0] > done
+    assert CleanReadingsTable(spark, path).last_batch() > done
     assert _rows(out) == _rows(clean_readings(raw))
+
+
+@pytest.mark.parametrize("stop", ["_write_changes", "fold"])
+def test_rows_that_arrive_after_a_stop_are_merged(spark, scratch, data_dir, monkeypatch, stop):
+    raw = readings_at(spark, f"{data_dir}/sf0.001")
+    path = f"{scratch}/stopped-{uuid.uuid4().hex[:8]}"
+
+    def stopped(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CleanReadingsTable, stop, stopped)
+        with pytest.raises(InterruptedError):
+            run_batches(spark, _before(raw, "2023-11-05"), path, days=7)
+    # The new rows fall into the week whose batch was stopped.
+    more = _before(raw, "2023-11-07")
+    assert _rows(run_batches(spark, more, path, days=7)) == _rows(clean_readings(more))
+
+
+def test_delivery_at_the_last_merged_instant(spark, scratch):
+    path = f"{scratch}/instant-{uuid.uuid4().hex[:8]}"
+    rows = [reading(1), reading(2, lane_id=2)]
+    run_batches(spark, raw_frame(spark, rows[:1]), path)
+    assert {r.record_id for r in run_batches(spark, raw_frame(spark, rows), path).collect()} == {1, 2}
+
+
+def test_day_without_known_counts_stays_in_the_view(spark, scratch):
+    base = f"{scratch}/null-{uuid.uuid4().hex[:8]}"
+    raw = raw_frame(spark, [reading(1, lane_count=None), reading(2, cst_time=BASE_TIME + dt.timedelta(days=1))])
+    view = daily_volume_state(spark, f"{base}/view")
+    view.apply(CleanReadingsTable(spark, f"{base}/table").merge(raw, 0), 0)
+    assert _rows(view_trend(view.current())) == _rows(daily_volume_trend(clean_readings(raw)))
+    assert view_trend(view.current()).count() == 2
+
+
+def test_replaced_file_is_read_in_full(spark, scratch):
+    folder = f"{scratch}/replaced-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    for n in (1, 3):
+        parts = f"{folder}/rows-{n}"
+        raw_frame(spark, [reading(i, lane_id=i) for i in range(n)]).coalesce(1).write.parquet(parts)
+        file = next(f for f in os.listdir(parts) if f.endswith(".parquet"))
+        shutil.copy(f"{parts}/{file}", f"{folder}/detector_readings.parquet")
+        assert stream_upsert_latest_readings(spark, folder).count() == n
