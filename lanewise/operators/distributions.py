@@ -1,19 +1,13 @@
 """Distributions of the readings' measures: quartile fences, outlier flags,
 daily box-plot statistics and binned scatter views.
 
-Exact quartiles are computed without holding a column in one place: values
-are counted per distinct value (a partial aggregation), split into value
-buckets, and running counts over bucket totals and then within the one
-bucket that holds a quartile find the first value that reaches its share.
+Exact quartiles come from `ranks`, which never sorts a column in one place.
 """
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.plans_support import materialize
+from lanewise.operators.ranks import count_values, values_at_ranks
 
 OUTLIER_COLUMNS = ["lane_speed", "lane_count", "lane_occupancy"]
 DAY_TOTAL_MEASURES = ["total_speed", "total_count", "total_occupancy"]
@@ -54,95 +48,17 @@ def _with_fences(stats: DataFrame, k: float) -> DataFrame:
     )
 
 
-def _value_buckets(counts: DataFrame, cols, buckets: int, accuracy: int) -> DataFrame:
-    """Add `bucket` to per-value counts: contiguous value ranges holding
-    roughly equal numbers of distinct values.
-
-    The range boundaries are approximate quantiles of the distinct values,
-    a few numbers per column, so they are collected; MLlib's Bucketizer then
-    places each value by binary search.  The boundaries only balance the
-    work: any monotone split of the values gives the same exact quartiles.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = counts.groupBy("column_name").agg(F.percentile_approx("value", probs, accuracy).alias("b")).collect()
-    bounds = {r["column_name"]: sorted(set(r["b"])) for r in rows}
-    parts = []
-    for c in cols:
-        splits = [float("-inf")] + [float(v) for v in bounds.get(c, [])] + [float("inf")]
-        sub = counts.where(F.col("column_name") == c)
-        if len(splits) > 2:
-            sub = Bucketizer(splits=splits, inputCol="value", outputCol="bucket").transform(sub)
-        else:
-            sub = sub.withColumn("bucket", F.lit(0.0))
-        parts.append(sub.withColumn("bucket", F.col("bucket").cast("int")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def iqr_fences(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, max_window_rows: int = 200_000,
-               accuracy: int = 10000) -> DataFrame:
+def iqr_fences(df: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
     """Exact discrete quartiles and outlier fences per column.
 
     q1 is the smallest value v with at least 25% of the column's non-NULL
     values <= v, q3 likewise with 75%; NaN counts as missing.  A column with
     no values gets n_values 0 and NULL statistics.
-
-    Values are counted per distinct value (a partial aggregation).  When a
-    column has more than `max_window_rows` distinct values they are split
-    into value buckets of about a quarter of that size, and exact running
-    counts over the bucket totals find the bucket holding each quartile;
-    only that bucket's values are ranked.  No window holds more than about
-    `max_window_rows` rows, however many rows or distinct values the input
-    has.  The per-value counts are materialized in the shared checkpoint
-    folder.
     """
-    # The per-value counts are read by several jobs (boundaries, buckets,
-    # totals, ranking); they are written once so `df` is read once.
-    counts = materialize(
-        _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Distinct values per column: one number per column.
-    widths = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("d")).collect()
-    widest = max([r["d"] for r in widths], default=0)
-    if widest <= max_window_rows:
-        bucketed = counts.withColumn("bucket", F.lit(0))
-    else:
-        buckets = int(math.ceil(4 * widest / max_window_rows))
-        bucketed = _value_buckets(counts, cols, buckets, accuracy)
-    totals = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("bn"))
-    by_bucket = Window.partitionBy("column_name").orderBy("bucket")
-    totals = totals.select(
-        "column_name",
-        "bucket",
-        "bn",
-        F.coalesce(F.sum("bn").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.sum("bn").over(Window.partitionBy("column_name")).alias("n_values"),
-    )
-    # Integer comparisons (count * 100 >= p * n) avoid rounding at the boundary.
-    targets = None
-    for p in (25, 75):
-        hit = totals.where(
-            ((F.col("before") + F.col("bn")) * 100 >= F.col("n_values") * p)
-            & (F.col("before") * 100 < F.col("n_values") * p)
-        ).select("column_name", "bucket", "before", "n_values", F.lit(p).alias("p"))
-        targets = hit if targets is None else targets.unionByName(hit)
-    # At most two target buckets per column.
-    cand = bucketed.join(F.broadcast(targets), ["column_name", "bucket"])
-    by_value = Window.partitionBy("column_name", "p").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cand = cand.withColumn("cum", F.col("before") + F.sum("n").over(by_value))
-    stats = (
-        cand.where(F.col("cum") * 100 >= F.col("n_values") * F.col("p"))
-        .groupBy("column_name")
-        .agg(
-            F.max("n_values").alias("n_values"),
-            F.min(F.when(F.col("p") == 25, F.col("value"))).alias("q1"),
-            F.min(F.when(F.col("p") == 75, F.col("value"))).alias("q3"),
-        )
-    )
+    values = _long_values(df, cols).select(F.struct("column_name").alias("group"), "value")
+    # The least rank that holds p percent of n values, in whole numbers.
+    ranks = {name: F.floor((F.col("n_values") * p + 99) / 100) for name, p in (("q1", 25), ("q3", 75))}
+    stats = values_at_ranks(count_values(values), ranks).select("group.column_name", "n_values", "q1", "q3")
     out = _columns_frame(df, cols).join(stats, "column_name", "left").withColumn(
         "n_values", F.coalesce("n_values", F.lit(0)).cast("bigint")
     )
@@ -221,11 +137,12 @@ def table_shape(named: dict) -> DataFrame:
     return out
 
 
-def outlier_shape(r: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5) -> DataFrame:
+def outlier_shape(r: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5, n_columns: int = None) -> DataFrame:
     """Rows and columns of the clean readings and of those left after outlier
-    removal, counted in a single pass over the flagged readings."""
+    removal, counted in a single pass over the flagged readings.  `n_columns`
+    is the table's number of columns, if `r` has only some of them."""
     flagged = flag_outliers(r, cols, k)
-    n_cols = len(r.columns)
+    n_cols = n_columns or len(r.columns)
     counts = flagged.agg(
         F.count(F.lit(1)).alias("clean"),
         F.count_if(F.col("total_outliers") == 0).alias("without_outliers"),
@@ -243,39 +160,37 @@ def outlier_shape(r: DataFrame, cols=OUTLIER_COLUMNS, k: float = 1.5) -> DataFra
 def daily_box_stats(totals: DataFrame, measures=DAY_TOTAL_MEASURES, k: float = 1.5) -> DataFrame:
     """Box-plot statistics per reading_date and measure of detector-day totals.
 
-    Quartiles interpolate linearly at p * (n - 1) over the sorted values
-    (Spark's `percentile`).  Whiskers are the most extreme values within
-    k * IQR of the box; fliers are the values beyond them.  Quartiles and
-    whiskers are window aggregates over the same (date, measure) partitioning,
-    so the values are shuffled once.
+    Quartiles interpolate linearly at p * (n - 1) over the sorted values.
+    Whiskers are the most extreme values within k * IQR of the box; fliers are
+    the values beyond them.  All of it is read from the counts per distinct
+    value, so no task holds a whole day.
     """
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
     values = (
-        totals.select(
-            "reading_date",
-            F.explode(
-                F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-            ).alias("p"),
-        )
-        .select("reading_date", "p.measure", "p.value")
-        .where(F.col("value").isNotNull())
-    )
-    group = Window.partitionBy("reading_date", "measure")
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(group)
-    with_q = values.withColumn("q", q).select(
-        "reading_date", "measure", "value",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+        totals.select("reading_date", F.explode(pairs).alias("p"))
+        .where(F.col("p.value").isNotNull())
+        .select(F.struct("reading_date", "p.measure").alias("group"), "p.value")
     )
-    iqr = F.col("q3") - F.col("q1")
-    lo = F.col("q1") - F.lit(k) * iqr
-    hi = F.col("q3") + F.lit(k) * iqr
-    return with_q.groupBy("reading_date", "measure").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(F.col("value") >= lo, F.col("value"))).alias("whisker_low"),
-        F.max(F.when(F.col("value") <= hi, F.col("value"))).alias("whisker_high"),
-        F.count_if((F.col("value") < lo) | (F.col("value") > hi)).alias("n_fliers"),
+    counts = count_values(values)
+    place = {name: (F.col("n_values") - 1) * p for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    ranks = {f"{name}_{side}": to_int(at) + 1 for name, at in place.items() for side, to_int in (("low", F.floor), ("high", F.ceil))}
+
+    def between(name: str) -> Column:
+        share = place[name] - F.floor(place[name])
+        return ((1 - share) * F.col(f"{name}_low") + share * F.col(f"{name}_high")).alias(name)
+
+    boxes = values_at_ranks(counts, ranks).select("group", "n_values", *[between(name) for name in place])
+    reach = k * (F.col("q3") - F.col("q1"))
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    return (
+        counts.join(boxes, "group")
+        .groupBy("group", "n_values", "q1", "median", "q3")
+        .agg(
+            F.min(F.when(F.col("value") >= low, F.col("value"))).alias("whisker_low"),
+            F.max(F.when(F.col("value") <= high, F.col("value"))).alias("whisker_high"),
+            F.sum(F.when((F.col("value") < low) | (F.col("value") > high), F.col("n")).otherwise(0)).alias("n_fliers"),
+        )
+        .select("group.reading_date", "group.measure", "n_values", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers")
     )
 
 

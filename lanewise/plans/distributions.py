@@ -41,8 +41,10 @@ def outlier_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and columns of the clean readings and of those without outliers."""
-    return d.outlier_shape(materialize(clean_readings_at(spark, folder)))
+    """Rows and columns of the clean readings and of those without outliers.
+    Only the columns that decide about outliers are kept between the passes."""
+    r = clean_readings_at(spark, folder)
+    return d.outlier_shape(materialize(r.select(*d.OUTLIER_COLUMNS)), n_columns=len(r.columns))
 
 
 def daily_box_stats(spark: SparkSession, folder: str) -> DataFrame:

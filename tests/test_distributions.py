@@ -1,4 +1,8 @@
 import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from lanewise.operators import distributions as d
 
@@ -56,21 +60,28 @@ def test_approx_quartiles_are_close(spark):
 
 
 def test_exact_quartiles_on_many_distinct_values(spark):
-    import random
-
     rng = random.Random(3)
     vals = [round(rng.lognormvariate(0, 1), 6) for _ in range(5000)] + [1.0] * 700 + [None] * 5
     df = _values(spark, vals)
-    # A small window bound forces the bucketed path (5001 distinct values).
-    row = d.iqr_fences(df, ["lane_speed"], max_window_rows=400).collect()[0]
+    row = d.iqr_fences(df, ["lane_speed"]).collect()[0]
     known = sorted(v for v in vals if v is not None)
     n = len(known)
 
     def disc(p):
-        for i, v in enumerate(known):
-            if (i + 1) * 100 >= p * n:
-                return v
+        return next(v for i, v in enumerate(known, 1) if i * 100 >= p * n)
 
     assert (row.n_values, row.q1, row.q3) == (n, disc(25), disc(75))
-    plain = d.iqr_fences(df, ["lane_speed"]).collect()[0]
-    assert (plain.q1, plain.q3) == (row.q1, row.q3)
+
+
+def test_box_stats_of_many_days_equal_sparks_percentile(spark):
+    rng = random.Random(8)
+    days = [None, *(dt.date(2023, 11, day) for day in range(1, 8))]
+    rows = [(rng.choice(days), rng.choice([None, 5.0, rng.gauss(0, 9)])) for _ in range(3000)]
+    totals = spark.createDataFrame(rows, "reading_date date, total_speed double")
+    out = {r.reading_date: r for r in d.daily_box_stats(totals, ["total_speed"]).collect()}
+    exact = totals.groupBy("reading_date").agg(F.percentile("total_speed", F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias("q"), F.count("total_speed").alias("n"))
+    assert len(out) == len(days)
+    for r in exact.collect():
+        row = out[r.reading_date]
+        assert row.n_values == r.n
+        assert [row.q1, row.median, row.q3] == pytest.approx(r.q)
