@@ -20,8 +20,10 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits, one to one."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ (hashes >> np.uint64(29))
+    hashes = hashes ^ (hashes >> np.uint64(32))
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
 
 
 class Substrings:

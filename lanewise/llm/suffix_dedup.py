@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -50,12 +51,15 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         step = min(reach, wanted - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    first = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
-    sizes = np.diff(np.r_[first, n])
-    pieces = -(-sizes // MAX_STRETCH)
-    if len(first) < pieces.sum():
-        first = np.repeat(first, pieces) + (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * MAX_STRETCH
-    return first, np.r_[first[1:], n], mix(least[first])
+    changes = np.flatnonzero(least[1:] != least[:-1])
+    edges = np.empty(len(changes) + 2, np.int64)
+    edges[0], edges[1:-1], edges[-1] = 0, changes + 1, n
+    sizes = edges[1:] - edges[:-1]
+    if sizes.max() > MAX_STRETCH:
+        pieces = -(-sizes // MAX_STRETCH)
+        step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        edges = np.append(np.repeat(edges[:-1], pieces) + step * MAX_STRETCH, n)
+    return edges[:-1], edges[1:], mix(least[edges[:-1]])
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -71,8 +75,8 @@ class Block:
         self.ids = self.rows["doc_id"].combine_chunks().cast(pa.int64()).fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
 
     def texts(self) -> Iterator[bytes]:
-        for text in self.rows["text"]:
-            yield (text.as_py() or "").encode()
+        for text in self.rows["text"].cast(pa.binary()):
+            yield text.as_py() or b""
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct anchors and whether several documents have them."""
@@ -204,7 +208,7 @@ def _send_stretches(docs: pa.Table, anchors: pa.Table, parts: int) -> pa.Table:
     rows = []
     for part, numbers in repeats.by_task.items():
         own = [texts[i] for i in numbers]
-        rows.append((part, block, repeats.owners[numbers].tobytes(), bytes(len(text) - WINDOW_BYTES for text in own), b"".join(own)))
+        rows.append((part, block, repeats.owners[numbers].tobytes(), bytes(len(text) - WINDOW_BYTES for text in own), zstandard.compress(b"".join(own), 1)))
     return _message(rows)
 
 
@@ -212,7 +216,7 @@ def _answer(table: pa.Table) -> pa.Table:
     """Earlier windows of the stretches that blocks sent to one part."""
     texts: list[bytes] = []
     for lengths, text in zip(table["flags"].to_pylist(), table["texts"].to_pylist(), strict=True):
-        start = 0
+        text, start = zstandard.decompress(text), 0
         for length in lengths:
             texts.append(text[start : start + length + WINDOW_BYTES])
             start += length + WINDOW_BYTES
