@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.quality import is_sensor_failure
-from lanewise.plans_support import broadcast_if_small
 
 _POLYGON = "array<array<array<double>>>"
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
@@ -51,11 +50,14 @@ def parse_boundaries(raw_boundaries: DataFrame) -> DataFrame:
         F.when(gtype == "Polygon", F.array(F.from_json(coords, _POLYGON)))
         .when(gtype == "MultiPolygon", F.from_json(coords, _MULTIPOLYGON))
     )
+    # flatten gives NULL for a missing ring or polygon.
+    read = F.flatten(F.flatten(polygons))
+    complete = (F.size(read) > 0) & F.forall(read, lambda p: (F.size(p) >= 2) & p[0].isNotNull() & p[1].isNotNull())
     parsed = raw_boundaries.select(
         F.col("feature_id").alias("county_id"),
         "county_name",
         "county_code",
-        polygons.alias("polygons"),
+        F.when(complete, polygons).alias("polygons"),
     ).where(F.col("polygons").isNotNull())
     points = F.flatten(F.flatten(F.col("polygons")))
     return parsed.select(
@@ -105,17 +107,13 @@ def ring_crossings(ring: Column, px: Column, py: Column) -> Column:
     return F.when(F.size(ring) >= 2, F.aggregate(edges, F.lit(0), edge_hit)).otherwise(F.lit(0))
 
 
-def _polygon_cells(counties: DataFrame, cell: float) -> DataFrame:
-    """One row per (polygon, grid cell) overlapping the polygon's bounding box."""
-    polys = counties.select(
-        "county_id", "county_name", F.posexplode("polygons").alias("poly_idx", "rings")
-    )
+def _polygon_cells(polygons: DataFrame, cell: float) -> DataFrame:
+    """One row per (polygon, grid cell) overlapping the polygon's bounding box,
+    without the polygon itself."""
     pts = F.flatten(F.col("rings"))
-    polys = polys.select(
+    polys = polygons.select(
         "county_id",
-        "county_name",
         "poly_idx",
-        "rings",
         F.array_min(F.transform(pts, lambda p: p[0])).alias("p_min_lon"),
         F.array_max(F.transform(pts, lambda p: p[0])).alias("p_max_lon"),
         F.array_min(F.transform(pts, lambda p: p[1])).alias("p_min_lat"),
@@ -143,13 +141,14 @@ def point_counties(points: DataFrame, counties: DataFrame, cell: float = 0.25) -
         F.floor(F.col("longitude") / c).alias("cell_x"),
         F.floor(F.col("latitude") / c).alias("cell_y"),
     )
-    cells = _polygon_cells(counties, cell)
-    # The cell table grows with the boundary file, not with the readings;
-    # it is broadcast only below a checked size.
-    cand = pts.join(broadcast_if_small(cells, 200_000), ["cell_x", "cell_y"]).where(
+    polygons = counties.select(
+        "county_id", "county_name", F.posexplode("polygons").alias("poly_idx", "rings")
+    )
+    near = pts.join(_polygon_cells(polygons, cell), ["cell_x", "cell_y"]).where(
         F.col("longitude").between(F.col("p_min_lon"), F.col("p_max_lon"))
         & F.col("latitude").between(F.col("p_min_lat"), F.col("p_max_lat"))
     )
+    cand = near.select("longitude", "latitude", "county_id", "poly_idx").join(polygons, ["county_id", "poly_idx"])
     px, py = F.col("longitude"), F.col("latitude")
     rings_inside = F.size(
         F.filter(F.col("rings"), lambda ring: ring_crossings(ring, px, py) % 2 == 1)
@@ -174,11 +173,11 @@ def assign_counties(locations: DataFrame, counties: DataFrame, cell: float = 0.2
     )
 
 
-def attach_locations(r: DataFrame, locations: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def attach_locations(r: DataFrame, locations: DataFrame) -> DataFrame:
     """Left join of readings to locations on site_key = location_id, exact
     text comparison.  Unmatched readings keep NULL location columns; a site
     listed n times yields n rows."""
-    loc = broadcast_if_small(locations.select("location_id", "latitude", "longitude"), max_broadcast_rows)
+    loc = locations.select("location_id", "latitude", "longitude")
     return r.join(loc, r["site_key"] == loc["location_id"], "left").select(
         "record_id", "site_key", "location_id", "latitude", "longitude"
     )
@@ -189,15 +188,13 @@ def site_totals(r: DataFrame, *aggs) -> DataFrame:
     return r.groupBy("site_key").agg(*aggs)
 
 
-def sites_with_places(sites: DataFrame, locations: DataFrame, counties: DataFrame = None,
-                      max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def sites_with_places(sites: DataFrame, locations: DataFrame, counties: DataFrame = None) -> DataFrame:
     """Left join of per-site aggregates to locations (and, given counties, to
     each location's county).  Sites without a location keep NULL place
     columns; a site listed n times appears n times."""
     places = locations
     if counties is not None:
         places = assign_counties(locations, counties).select("location_id", "latitude", "longitude", "county_name")
-    places = broadcast_if_small(places, max_broadcast_rows)
     return sites.join(places, sites["site_key"] == places["location_id"], "left")
 
 
@@ -268,7 +265,7 @@ def unmatched_sites(r: DataFrame, raw_locations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"),
         F.count_distinct("device_id").alias("n_devices"),
     )
-    ids = broadcast_if_small(raw_locations.select(F.col("infodevice_id").alias("location_id")), 1_000_000)
+    ids = raw_locations.select(F.col("infodevice_id").alias("location_id"))
     return sites.join(ids, sites["site_key"] == ids["location_id"], "left_anti")
 
 

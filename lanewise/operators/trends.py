@@ -171,11 +171,11 @@ def peak_occupancy_by_lane(r: DataFrame) -> DataFrame:
         & F.col("reading_hour").isNotNull()
         & F.col("lane_occupancy").isNotNull()
     )
-    # Means are compared exactly: occupancy is summed as a decimal and the
-    # quotient keeps 16 decimal places, so equal means tie and the earliest
-    # hour wins instead of whichever float rounding happened to favour.
+    # Occupancy is summed as a decimal, which holds all digits of a double from 0
+    # to 100, so equal means tie and the earliest hour wins instead of whichever
+    # float rounding happened to favour.
     per_hour = rows.groupBy(*lane, F.hour("reading_hour").cast("int").alias("hour_of_day")).agg(
-        F.sum(F.col("lane_occupancy").cast("decimal(16,4)")).alias("occ_sum"),
+        F.sum(F.col("lane_occupancy").cast("decimal(28,15)")).alias("occ_sum"),
         F.avg("lane_occupancy").alias("mean_occupancy"),
         F.count(F.lit(1)).alias("n_rows"),
     ).withColumn("mean_key", F.col("occ_sum") / F.col("n_rows").cast("decimal(20,0)"))

@@ -1,43 +1,44 @@
 """Ingest of the raw readings feed and checks of what it delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.operators.clean import clean_readings
 from lanewise.operators.failures import late_arrival_profile as _late_arrival_profile
 from lanewise.operators.failures import superseded_readings as _superseded_readings
 from lanewise.operators.validate import rule_violations
-from lanewise.plans_support import output_dir
+from lanewise.plans_support import output_dir, read_table, write_table
 from lanewise.schema import CLEAN_READINGS_COLUMNS
 from lanewise.sources.schema_info import schema_overview as _schema_overview
 from lanewise.sources.tables import READINGS_TABLE, readings_at, table_path
 
+CLEAN_TABLE_SETTING = "spark.lanewise.clean.table"
+
 
 def clean_readings_at(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings of a dataset folder: latest delivery of each reading
-    with decoded clocks, dates and site keys."""
-    return clean_readings(readings_at(spark, folder))
-
+    with decoded clocks, dates and site keys.
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write `df` as Parquet at `path` (replacing an earlier run's output of
-    the same job) and return the written table."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    With `spark.lanewise.clean.table` set to the clean table that an ingest
+    wrote, they are read from its newest version instead of being derived from
+    the folder's raw feed again.
+    """
+    table = spark.conf.get(CLEAN_TABLE_SETTING, None)
+    if table:
+        return read_table(spark, table).select(*CLEAN_READINGS_COLUMNS)
+    return clean_readings(readings_at(spark, folder))
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write the clean readings table and its validation side table.
 
-    The clean table is written once and read back, so the side table is
-    derived from the written rows instead of recomputing the deduplication.
-    Rerunning replaces both tables with the same content, so a stopped run
-    can simply be started again.
+    The clean table is partitioned by `cst_date`, the date of cst_time.  It is
+    written once and read back, so the side table is derived from the written
+    rows instead of recomputing the deduplication.
     """
-    clean = write_table(clean_readings(raw), f"{out}/clean_readings")
-    write_table(rule_violations(clean), f"{out}/invalid_readings")
+    dated = clean_readings(raw).withColumn("cst_date", F.to_date("cst_time"))
+    clean = write_table(dated, f"{out}/clean_readings", partition_by="cst_date")
+    write_table(rule_violations(clean.drop("cst_date")), f"{out}/invalid_readings")
     return clean.select(*CLEAN_READINGS_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from lanewise.plans.readings import INGEST_READINGS_SQL
 from lanewise.plans.trends import DAILY_VOLUME_TREND_SQL
 from lanewise.plans_support import output_dir
 from lanewise.sources.tables import READINGS_TABLE, readings_at, table_path
-from lanewise.streaming import fs
+from lanewise import fs
 from lanewise.streaming.feed import run_batches, run_feed
 from lanewise.streaming.table import CleanReadingsTable
 from lanewise.streaming.views import (

@@ -1,28 +1,17 @@
-"""Helpers shared by operators and jobs: checked broadcasts and the shared
-folder that jobs write to."""
+"""Helpers shared by operators and jobs: the shared folder they write to and
+tables written there."""
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewise import __version__
+from lanewise import __version__, fs
 
 OUTPUT_DIR_SETTING = "spark.lanewise.output.dir"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast when it has at most `max_rows` rows.
-
-    The count is an action, so use this only on dimension-sized inputs
-    (location lists, county cells).  Above the bound the DataFrame is returned
-    unchanged and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -42,10 +31,13 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a job reads the same derived rows more than once, so they are
     computed once.  Parquet keeps the copy columnar, so later reads prune
     columns and push filters down; a lost executor's work is re-read from
-    the written files, not recomputed.  Each call writes a new folder.
+    the written files, not recomputed.  Each call writes a new folder, which
+    is removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/lanewise-materialized/{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -62,3 +54,23 @@ def output_dir(spark: SparkSession, folder: str, job: str) -> str:
     base = spark.conf.get(OUTPUT_DIR_SETTING, None) or f"{shared_dir(spark)}/lanewise"
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/v{__version__}/{tag}/{job}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: str = None) -> DataFrame:
+    """Write `df` as a new version of the table at `path` and return it.
+
+    Each run writes a folder of its own, so results of earlier runs stay
+    readable and a stopped write leaves the previous version in place.
+    """
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    version = f"{path}/run={time.time_ns():020d}"
+    writer.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table that `write_table` wrote."""
+    versions = fs.numbered_segments(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(versions[max(versions)])

@@ -4,7 +4,7 @@ GeoJSON FeatureCollection of county boundaries.
 CSV column order is not fixed by the export, and Spark applies an explicit CSV
 schema by position, so the CSV is read as text by header and each column is
 cast by name.  `try_cast` turns an unparsable cell into NULL instead of failing
-the job.
+the job.  Headers match in any case; a missing column is an error.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from lanewise.schema import (
     RAW_READINGS_SCHEMA,
 )
 
+# Spellings that later exports use for the same columns.
+CORRECTED_HEADERS = {"start-time": "start_time"}
+
 # Wall-clock timestamps in the export: date, time and up to six fraction digits.
 _TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
 
@@ -34,14 +37,28 @@ def _wall_clock(text):
     return F.when(text.rlike(_TIMESTAMP_PATTERN) & (part[5].cast("decimal(8,6)") < 60), ts)
 
 
-def _typed_from_text(df: DataFrame, names: dict, types: dict) -> DataFrame:
-    cols = []
+def _header_columns(df: DataFrame, names: dict, optional=()) -> dict:
+    """The file's own spelling of the header of each column in `names`."""
+    spelled = {column.strip().lower(): column for column in df.columns}
+    found = {}
     for header, name in names.items():
-        if header not in df.columns:
-            cols.append(F.lit(None).cast(types[name]).alias(name))
-            continue
-        text = F.col(f"`{header}`")
+        if header.lower() in spelled:
+            found.setdefault(name, spelled[header.lower()])
+    missing = [name for name in dict.fromkeys(names.values()) if name not in found and name not in optional]
+    if missing:
+        raise ValueError(f"the file has no column for {', '.join(missing)}; its headers are {', '.join(df.columns)}")
+    return found
+
+
+def _typed_from_text(df: DataFrame, names: dict, types: dict, optional=()) -> DataFrame:
+    headers = _header_columns(df, names, optional)
+    cols = []
+    for name in dict.fromkeys(names.values()):
         t = types[name]
+        if name not in headers:
+            cols.append(F.lit(None).cast(t).alias(name))
+            continue
+        text = F.col(f"`{headers[name]}`")
         if isinstance(t, T.TimestampNTZType):
             cols.append(_wall_clock(text).alias(name))
         elif isinstance(t, T.StringType):
@@ -56,16 +73,19 @@ def read_readings_csv(spark: SparkSession, path: str, infer: bool = False) -> Da
     ("device-id", "start-ime", ...), renamed to the table's names.
 
     With infer=True the types come from Spark's schema inference (an extra
-    pass over the file); otherwise from the readings schema.  A `record_id`
-    or `received_time` column is kept when the file has one.
+    pass over the file); otherwise from the readings schema, but for speeds,
+    which exports may give with fractions.  A `record_id` or `received_time`
+    column is kept when the file has one.
     """
     raw = spark.read.option("header", True).option("inferSchema", infer).csv(path)
-    types = {f.name: f.dataType for f in RAW_READINGS_SCHEMA.fields}
-    names = {"record_id": "record_id", **CSV_READINGS_HEADERS, "received_time": "received_time"}
+    types = {f.name: f.dataType for f in RAW_READINGS_SCHEMA.fields} | {"lane_speed": T.DoubleType()}
+    names = {"record_id": "record_id", **CSV_READINGS_HEADERS, **CORRECTED_HEADERS, "received_time": "received_time"}
+    optional = ("record_id", "received_time")
     if infer:
-        present = {h: n for h, n in names.items() if h in raw.columns}
-        return raw.select(*[F.col(f"`{h}`").alias(n) for h, n in present.items()])
-    return _typed_from_text(raw, names, types)
+        headers = _header_columns(raw, names, optional)
+        order = [name for name in dict.fromkeys(names.values()) if name in headers]
+        return raw.select(*[F.col(f"`{headers[name]}`").alias(name) for name in order])
+    return _typed_from_text(raw, names, types, optional)
 
 
 def write_readings_csv(readings: DataFrame, path: str) -> None:
@@ -87,7 +107,8 @@ def read_locations_csv(spark: SparkSession, path: str, infer: bool = False) -> D
     raw = spark.read.option("header", True).option("inferSchema", infer).csv(path)
     types = {"location_id": T.StringType(), "latitude": T.DoubleType(), "longitude": T.DoubleType()}
     if infer:
-        return raw.select(*[F.col(f"`{h}`").alias(n) for h, n in CSV_LOCATIONS_HEADERS.items()])
+        headers = _header_columns(raw, CSV_LOCATIONS_HEADERS)
+        return raw.select(*[F.col(f"`{header}`").alias(name) for name, header in headers.items()])
     return _typed_from_text(raw, CSV_LOCATIONS_HEADERS, types)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schema import RAW_READINGS_SCHEMA
-from lanewise.streaming import fs
+from lanewise import fs
 from lanewise.streaming.table import CleanReadingsTable
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from lanewise.operators.clean import derive_fields_keep, latest_delivery
 from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_IDENTITY_SORTED
-from lanewise.streaming import fs
+from lanewise import fs
 
 PARTITION = "cst_date"
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators.quality import is_sensor_failure
-from lanewise.streaming import fs
+from lanewise import fs
 
 
 class IncrementalAggregate:

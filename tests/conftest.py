@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from lanewise.schema import RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA
@@ -24,12 +25,11 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.lanewise.output.dir", f"{scratch}/out")
     )
+    # Tests name their own shared folder only where Spark's defaults have none.
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder only when the session has none.
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.conf.set("spark.lanewise.output.dir", f"{scratch}/out")
     yield session
 

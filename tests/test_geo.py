@@ -70,6 +70,17 @@ def test_unsupported_geometry_rejected(spark):
     assert (c.min_lon, c.max_lon, c.min_lat, c.max_lat) == (0, 1, 0, 1)
 
 
+def test_broken_coordinates_are_rejected(spark):
+    # Geometries made up with missing or unreadable parts.
+    broken = [{"type": "Polygon"}, {"type": "Polygon", "coordinates": "x"}, {"type": "Polygon", "coordinates": []},
+              {"type": "Polygon", "coordinates": [[[0, None], [1, 1]]]}, {"type": "MultiPolygon", "coordinates": [None]}]
+    rows = [(i, "A", "C1", json.dumps(geometry)) for i, geometry in enumerate(broken)]
+    raw = spark.createDataFrame(rows, "feature_id long, county_name string, county_code string, geometry string")
+    assert g.parse_boundaries(raw).count() == 0
+    assert {r.reason for r in g.rejected_boundaries(raw).collect()} == {"coordinates do not parse"}
+    assert g.rejected_boundaries(raw).count() == len(rows)
+
+
 def test_location_totals_and_duplicate_listing(spark):
     rows = [
         reading(1, device_id="A-1-N", lane_count=5, lane_id=1),

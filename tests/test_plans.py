@@ -1,7 +1,12 @@
-"""Physical-plan properties that matter at scale."""
+"""Physical-plan properties that matter at scale, and written tables."""
+
+import os
+
+import pytest
 
 from lanewise.plans import geo, quality, trends
-from lanewise.plans_support import broadcast_if_small
+from lanewise.plans.readings import CLEAN_TABLE_SETTING, clean_readings_at, ingest_readings
+from lanewise.plans_support import output_dir, read_table, write_table
 
 
 def _plan(df):
@@ -45,10 +50,35 @@ def test_locations_join_is_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in _plan(df)
 
 
-def test_broadcast_only_below_bound(spark):
-    df = spark.range(10)
-    assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().analyzed().toString().lower()
-    assert broadcast_if_small(df, 5) is df
+def test_polygons_are_not_repeated_per_grid_cell(spark, data_dir):
+    plan = geo.assign_counties(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    cells = [line for line in plan.split("\n") if "Generate explode(sequence" in line and "cell_y" in line]
+    assert cells and not any("rings" in line for line in cells)
+
+
+def test_written_tables_keep_earlier_versions(spark, scratch):
+    path = f"{scratch}/versions"
+    first = write_table(spark.range(3), path)
+    second = write_table(spark.range(5), path)
+    assert (first.count(), second.count(), read_table(spark, path).count()) == (3, 5, 5)
+    # A write that was stopped leaves a folder without its completion marker.
+    os.makedirs(f"{path}/run={'9' * 20}")
+    assert read_table(spark, path).count() == 5
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{path}-missing")
+
+
+def test_jobs_read_the_clean_table_that_a_setting_names(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    written = ingest_readings(spark, folder)
+    expected = sorted(r.record_id for r in clean_readings_at(spark, folder).select("record_id").collect())
+    spark.conf.set(CLEAN_TABLE_SETTING, f"{output_dir(spark, folder, 'ingest_readings')}/clean_readings")
+    try:
+        clean = clean_readings_at(spark, folder)
+        assert "cst_date=" in clean.inputFiles()[0] and clean.columns == written.columns
+        assert sorted(r.record_id for r in clean.select("record_id").collect()) == expected
+    finally:
+        spark.conf.unset(CLEAN_TABLE_SETTING)
 
 
 def test_dedup_limits_each_task_before_the_shuffle(spark, data_dir):

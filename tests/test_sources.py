@@ -1,5 +1,8 @@
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from lanewise.operators.clean import clean_readings
 from lanewise.operators.geo import parse_boundaries
 from lanewise.sources import (
@@ -31,6 +34,21 @@ def test_readings_csv_round_trip(spark, scratch):
     assert _rows(back) == _rows(raw)
 
 
+def test_readings_csv_headers_and_fractions(spark, scratch):
+    path = f"{scratch}/csv_headers"
+    raw = raw_frame(spark, [reading(1)])
+    write_readings_csv(raw.withColumn("lane_speed", F.lit(61.5)), path)
+    written = spark.read.option("header", True).csv(path)
+    renamed = written.toDF(*[{"start-ime": "Start-Time"}.get(c, c.title()) for c in written.columns])
+    renamed.write.option("header", True).csv(f"{path}_renamed")
+    row = read_readings_csv(spark, f"{path}_renamed").first()
+    assert (row.lane_speed, row.start_time, row.lane_occupancy) == (61.5, 80000, 5.0)
+    assert clean_readings(read_readings_csv(spark, f"{path}_renamed")).first().lane_speed == 61.5
+    renamed.drop("Lane-Count").write.option("header", True).csv(f"{path}_missing")
+    with pytest.raises(ValueError, match="lane_count"):
+        read_readings_csv(spark, f"{path}_missing")
+
+
 def test_locations_csv(spark, scratch):
     path = f"{scratch}/locations_csv"
     spark.createDataFrame([("A-1", 41.5, -93.25)], "`Infodevice-Id` string, Latitude double, Longitude double") \
@@ -83,7 +101,6 @@ def test_wall_clock_parsing(spark):
     import datetime as dt
 
     from lanewise.sources.files import _wall_clock
-    from pyspark.sql import functions as F
 
     texts = ["2023-11-05 01:30:00", "2023-03-12 02:30:00.250000", "2023-11-31 00:00:00", "2023-11-05 01:30:60",
              "not a time", None]

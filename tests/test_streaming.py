@@ -10,7 +10,7 @@ from lanewise.operators.clean import clean_readings
 from lanewise.operators.trends import daily_volume_trend
 from lanewise.plans.streams import stream_upsert_latest_readings
 from lanewise.sources.tables import readings_at
-from lanewise.streaming import fs
+from lanewise import fs
 from lanewise.streaming.feed import run_batches, run_feed
 from lanewise.streaming.table import CleanReadingsTable
 from lanewise.streaming.views import daily_volume_state, daily_volume_trend as view_trend
