@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from lanewise.plans import distributions, failures, geo, models, quality, readings, streams, trends
+from lanewise.plans import distributions, failures, geo, lanes, models, quality, readings, streams, trends
 
-_MODULES = [readings, quality, trends, distributions, geo, failures, models, streams]
+_MODULES = [readings, quality, trends, distributions, geo, failures, lanes, models, streams]
 
 
 def jobs() -> dict:

@@ -5,6 +5,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.time import weekday
 from lanewise.operators.clean import delivery_order
 from lanewise.operators.quality import is_sensor_failure
 from lanewise.schema import INTERVAL_MINUTES, INTERVALS_PER_DAY, LANE, READING_IDENTITY_SORTED
@@ -203,3 +204,22 @@ def approx_distinct_detectors_by_day(r: DataFrame, lg_config_k: int = 14) -> Dat
         F.hll_sketch_estimate(F.hll_sketch_agg("detector_id", lg_config_k)).alias("approx_detectors"),
         F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_config_k)).alias("approx_devices"),
     )
+
+
+def weekday_failure_profile(r: DataFrame) -> DataFrame:
+    """Failure rate per device, ISO weekday and hour of day.
+
+    `n_failure_dates` counts the dates with a failure in the slot: an outage that
+    recurs on many dates looks scheduled, one long outage does not.
+    """
+    hours = r.where(F.col("reading_hour").isNotNull()).groupBy("device_id", "reading_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_sensor_failure()).alias("failures")
+    )
+    slots = hours.groupBy("device_id", weekday("reading_hour").alias("weekday"), F.hour("reading_hour").cast("int").alias("hour_of_day"))
+    return slots.agg(
+        F.sum("n").alias("n_readings"),
+        F.sum("failures").alias("n_failures"),
+        (F.sum("failures") / F.sum("n")).alias("failure_rate"),
+        F.count(F.lit(1)).alias("n_dates"),
+        F.count_if(F.col("failures") > 0).alias("n_failure_dates"),
+    )

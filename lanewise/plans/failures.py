@@ -1,9 +1,13 @@
 """Failure, gap and congestion jobs."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.operators import failure_forecast as forecast
 from lanewise.operators import failures as f
 from lanewise.plans.readings import clean_readings_at, over_clean
+from lanewise.plans_support import materialize, output_dir, write_table
 
 
 def declining_sensors(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +35,34 @@ def approx_distinct_detectors_by_day(spark: SparkSession, folder: str) -> DataFr
     return f.approx_distinct_detectors_by_day(clean_readings_at(spark, folder))
 
 
+def weekday_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate by weekday and hour of day per device, to tell scheduled
+    outages from random ones."""
+    return f.weekday_failure_profile(clean_readings_at(spark, folder))
+
+
+def device_failure_forecast(spark: SparkSession, folder: str, first_test_day: dt.date = dt.date(2023, 12, 19)) -> DataFrame:
+    """Probability that a device fails on a day, predicted from the days before.
+
+    Cases from `first_test_day` on are held out from fitting and returned; the
+    area under their ROC curve is written next to them.
+    """
+    out = output_dir(spark, folder, "device_failure_forecast")
+    cases = materialize(forecast.device_days(clean_readings_at(spark, folder)))
+    predictions, quality = forecast.forecast_failures(cases, first_test_day)
+    write_table(spark.createDataFrame([(quality,)], "area_under_roc double"), f"{out}/quality")
+    return write_table(predictions, f"{out}/predictions")
+
+
+WEEKDAY_FAILURE_PROFILE_SQL = over_clean("""
+SELECT device_id, CAST(isodow(reading_hour) AS INTEGER) AS weekday, CAST(hour(reading_hour) AS INTEGER) AS hour_of_day,
+       count(*) AS n_readings, count(*) FILTER (WHERE status = 'SENSOR_FAILURE') AS n_failures,
+       count(*) FILTER (WHERE status = 'SENSOR_FAILURE') / count(*) AS failure_rate,
+       count(DISTINCT CAST(reading_hour AS DATE)) AS n_dates,
+       count(DISTINCT CASE WHEN status = 'SENSOR_FAILURE' THEN CAST(reading_hour AS DATE) END) AS n_failure_dates
+FROM r WHERE reading_hour IS NOT NULL GROUP BY 1, 2, 3
+""")
+
 DECLINING_SENSORS_SQL = over_clean("""
 SELECT device_id, count(*) AS n_days, sum(fl) / sum(n) AS failure_rate,
        regr_slope(fl / n, CAST(reading_date - DATE '2023-11-01' AS DOUBLE)) AS rate_slope
