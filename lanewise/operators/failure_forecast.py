@@ -31,6 +31,7 @@ def device_days(r: DataFrame) -> DataFrame:
     for window, name in [(device.rangeBetween(-n, -1), f"last_{n}") for n in LOOKBACK_DAYS] + [(before, "ever")]:
         features[f"share_{name}"] = F.try_divide(F.sum("failures").over(window), F.sum("n").over(window))
         features[f"failed_{name}"] = F.avg("label").over(window)
+        features[f"readings_{name}"] = F.avg("n").over(window)
     features["since_failure"] = F.col("day") - F.max(F.when(failed == 1, F.col("day"))).over(before)
     # A device without such history gets -1, which trees tell from all real values.
     known = [F.coalesce(value.cast("double"), F.lit(-1.0)).alias(name) for name, value in features.items()]
