@@ -1,8 +1,8 @@
 """License notices in documents, by word-bigram similarity to templates.
 
 Each line of a text, and the text as a whole, is compared with every template
-whose length allows a match: the Dice coefficient 2 * common / (a + b) of two
-bigram sets can only reach a threshold if their sizes are close.
+whose length allows a match: the Dice coefficient 2 * common / (a + b) of their
+word bigrams can only reach a threshold if their sizes a and b are close.
 """
 
 import re
@@ -33,14 +33,13 @@ NOTICES = (
 
 
 def template_bigrams(text: str) -> list[str]:
-    """Distinct pairs of neighbouring words of a template, normalized as texts are."""
+    """Pairs of neighbouring words of a template, normalized as texts are."""
     words = re.sub("[^a-z0-9]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
-def _bigrams(words: Column) -> Column:
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.8) -> DataFrame:
@@ -49,7 +48,8 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTI
     Returns `doc_id`, `line` (from 1; 0 for the text as a whole), `license_id`,
     `dice` and the matching `notice`: one row for each line and its most similar
     template, if their Dice coefficient reaches `threshold`; ties go to the
-    template listed first.  Case, punctuation and spacing don't count.  Texts that
+    template listed first.  Case, punctuation and spacing don't count.  A pair of
+    words that repeats adds to a line's size each time, but is common only once.  Texts that
     are null, empty or without a notice give no rows; repeated rows repeat their
     results.  Templates need two words at least.
     """
@@ -58,24 +58,32 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTI
     bounds = [(ceil(len(b) * threshold / (2 - threshold) - 1e-9), floor(len(b) * (2 - threshold) / threshold + 1e-9)) for _, _, b in bigrams]
     shortest, longest = min(low for low, _ in bounds), max(high for _, high in bounds)
 
-    lines = F.split("text", "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.concat(F.array(F.lit(None).cast("string")), lines))
-    rows = docs.select("doc_id", F.posexplode(units).alias("line", "notice"))
-    # A notice of n bigrams has n + 1 words and so n spaces or other separators at least.
-    words = F.split(F.trim(F.regexp_replace(F.lower("notice"), "[^a-z0-9]+", " ")), " ")
-    rows = rows.where(F.length("notice") > 2 * shortest).withColumn("words", words).where(F.size("words") > shortest)
-    rows = rows.withColumn("bigrams", _bigrams(F.col("words"))).where(F.size("bigrams").between(shortest, longest))
-    size = F.size("bigrams")
+    # Normalized lines have one space between words and at most one at either end,
+    # so counting spaces rules out most of them before any is split.
+    rows = docs.select("doc_id", "text", F.regexp_replace(F.lower("text"), "[^a-z0-9\n]+", " ").alias("plain"))
+    lines = F.arrays_zip(F.split("text", "\n").alias("notice"), F.split("plain", "\n").alias("plain"))
+    whole = F.struct(F.col("text").alias("notice"), F.replace("plain", F.lit("\n"), F.lit(" ")).alias("plain"))
+    n_lines = F.length("plain") - F.length(F.replace("plain", F.lit("\n"), F.lit(""))) + 1
+    short = (n_lines > 1) & (_spaces(F.col("plain")) - 2 * n_lines <= longest)
+    units = F.concat(F.array(F.when(short, whole)), lines)
+    rows = rows.select("doc_id", F.posexplode(units).alias("line", "unit")).select("doc_id", "line", "unit.*")
+    spaces = _spaces(F.col("plain"))
+    rows = rows.where((F.col("line") == 0) | spaces.between(shortest, longest + 2))
+    rows = rows.withColumn("words", F.filter(F.split("plain", " "), lambda w: w != ""))
+    size = F.size("words") - 1
+    rows = rows.where(size.between(shortest, longest))
+    pairs = F.zip_with(F.slice("words", F.lit(1), size), F.slice("words", F.lit(2), size), lambda a, b: F.concat_ws(" ", a, b))
+    rows = rows.withColumn("size", size).withColumn("bigrams", pairs)
     scores = [
         F.when(
-            size.between(low, high),
+            F.col("size").between(low, high),
             F.struct(
-                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, pairs)))) / (size + len(pairs))).alias("dice"),
+                (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, known)))) / (F.col("size") + len(known))).alias("dice"),
                 F.lit(-place).alias("place"),
                 F.lit(license_id).alias("license_id"),
             ),
         )
-        for (place, license_id, pairs), (low, high) in zip(bigrams, bounds, strict=True)
+        for (place, license_id, known), (low, high) in zip(bigrams, bounds, strict=True)
     ]
     best = rows.withColumn("best", F.array_max(F.array(*scores))).where(F.col("best.dice") >= threshold)
     return best.select("doc_id", "line", "best.license_id", "best.dice", "notice")
