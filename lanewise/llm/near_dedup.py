@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.llm.batches import portions
 from lanewise.llm.components import connected_components
 from lanewise.llm.rolling import Substrings, mix
 from lanewise.plans_support import materialize
@@ -31,7 +32,7 @@ CHUNK = 4
 MAX_DISTANCE = 2 * POSITIONS // CHUNK - 1
 SIGNATURES_PER_PIECE = 4096
 TEXT_BYTES_PER_PIECE = 4_000_000
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 4_000
 
 _SEEDS = mix(np.arange(1, 2 * POSITIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, POSITIONS, 1)
 
@@ -62,7 +63,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
     """`doc_id`, `n_shingles`, `set_digest` (null for an empty set) and `signature`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sizes, digests, signatures = [], [], []
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)
@@ -72,7 +73,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
             arrays = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))]
             yield pa.record_batch(arrays, names=["doc_id", "n_shingles", "set_digest", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_digest binary, signature array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_digest binary, signature array<int>")
 
 
 def chunk_keys() -> Column:
@@ -194,7 +195,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text_byt
     proposed = _joined(cells, tasks, join_signatures)
 
     members = proposed.unionAll(proposed.select(F.col("least").alias("node"), "least").distinct()).toDF("doc_id", "proposal")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
+    # The members grow with the documents, so this join always shuffles both.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members.hint("merge"), "doc_id")
     cells = into_cells(texts, "proposal", F.octet_length("text"), text_bytes_per_piece).select("cell", "doc_id", "text")
     linked = _joined(cells, tasks, lambda table: join_similar(table, words, percent)).toDF("first_id", "least")
 
