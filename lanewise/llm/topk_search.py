@@ -18,7 +18,8 @@ CANDIDATES_PER_SHARD = 8192
 QUERIES_PER_BLOCK = 2048
 SEEDED = 256  # candidates scored in full to get a first k-th best score
 SCALE = 256
-MAX_COMPONENT = 2.0**20  # of scaled components; keeps sums of products exact
+MAX_COMPONENT = 2.0**20  # larger components could give scores beyond 64 bits
+EXACT_IN_DOUBLES = 2.0**20  # scaled components up to here have exact sums as doubles
 
 
 def quantized(vector: str | Column) -> Column:
@@ -27,13 +28,13 @@ def quantized(vector: str | Column) -> Column:
 
 
 def is_usable(vector: str) -> Column:
-    """Whether a vector is not null and has only finite components."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    """Whether a vector is not null and has only components in range."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < MAX_COMPONENT))
     return F.col(vector).isNotNull() & F.coalesce(finite, F.lit(False))
 
 
 class Shard:
-    """Candidates of one shard, as exact integers held in doubles."""
+    """Candidates of one shard, as whole numbers."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
@@ -68,10 +69,10 @@ class Shard:
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of a list column, padded with zeros to `width`."""
+    """Rows of a list column of whole numbers, padded with zeros to `width`."""
     column = column.combine_chunks()
     lengths = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(lengths), width))
+    out = np.zeros((len(lengths), width), np.int64)
     out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
@@ -83,10 +84,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     rounded down, so scores are integers.  A query's own row, told by `vec_id`, is no
     candidate for it.  Returns `query_id`, `rank` from 1, `vec_id` and `score`; ties
     go to the smaller `vec_id`.  Null vectors and vectors with a null or non-finite
-    component take no part; missing last components of shorter vectors count as
-    zero.  Components must stay under 4096 in size, else the job fails instead of
-    returning rounded scores.  Repeated rows are candidates of their own, and a
-    repeated query's results are given once.
+    component take no part, nor do vectors with one of 2**20 or more, whose scores
+    may not fit 64 bits.  Missing last components of shorter vectors count as zero.
+    Repeated rows are candidates of their own, and a repeated query's results are
+    given once.
 
     Queries are dealt into blocks and candidates into shards, and each pair of a
     block and a shard is searched by itself.  Equal vectors spread over all shards.
@@ -106,8 +107,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         if asked.num_rows and held.num_rows:
             width = max(1, *(max(t["terms"].combine_chunks().value_lengths().to_pylist()) for t in (asked, held)))
             wanted, vectors = _matrix(asked["terms"], width), _matrix(held["terms"], width)
-            if max(np.abs(wanted).max(), np.abs(vectors).max()) > MAX_COMPONENT:
-                raise ValueError("a vector component is too large for exact scores")
+            if max(np.abs(wanted).max(), np.abs(vectors).max()) <= EXACT_IN_DOUBLES:
+                wanted, vectors = wanted.astype(float), vectors.astype(float)  # much faster products
             shard = Shard(held["vec_id"].to_numpy(), vectors)
             for query_id, query in zip(asked["vec_id"].to_pylist(), wanted, strict=True):
                 ids, scores = shard.top(query_id, query, k)

@@ -39,7 +39,7 @@ def test_fewer_candidates_than_asked_for(spark):
     assert topk_search.top_k(table.where("false"), table.where("false"), 5).count() == 0
 
 
-def test_components_too_large_for_exact_scores(spark):
-    table = spark.createDataFrame([(1, [1e6]), (2, [1.0])], SCHEMA)
-    with pytest.raises(Exception, match="too large"):
-        topk_search.top_k(table, table, 1).collect()
+def test_large_components(spark):
+    table = spark.createDataFrame([(1, [1e6, 0.5]), (2, [1e6, 1.0]), (3, [1e30, 0.0])], SCHEMA)
+    score = (256 * 10**6) ** 2 + 128 * 256
+    assert sorted(tuple(r) for r in topk_search.top_k(table, table, 2).collect()) == [(1, 1, 2, score), (2, 1, 1, score)]
