@@ -18,6 +18,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from lanewise.llm.batches import portions
+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The split pattern published with the rank file.
@@ -253,23 +255,17 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_ranks(ranks.value)
-        for batch in batches:
-            for part in _slices(batch):
-                ids = list(bpe.encode(text or "" for text in part["text"].to_pylist()))
-                yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        "token_ids": pa.array(ids, pa.binary()),
-                        "decoded": pa.array([bpe.decode(x) for x in ids], pa.binary()),
-                    }
-                )
+        for batch in portions(batches):
+            ids = list(bpe.encode(text or "" for text in batch["text"].to_pylist()))
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    "token_ids": pa.array(ids, pa.binary()),
+                    "decoded": pa.array([bpe.decode(x) for x in ids], pa.binary()),
+                }
+            )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")
 
-
-def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.llm.batches import portions
 from lanewise.llm.rolling import Substrings
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 SEGMENT_WORDS = 512
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 SPACE = ord(" ")
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -154,7 +155,7 @@ def _scan(docs: DataFrame, items: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = Benchmark(shared.value)
         spans = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
-        for batch in batches:
+        for batch in portions(batches):
             rows = [row for chunk in _chunks(batch["text"].to_pylist()) for row in benchmark.scan(chunk)]
             counts, runs, ids = zip(*rows, strict=True) if rows else ((), (), ())
             arrays = [pa.array(counts, pa.int64()), pa.array(runs, spans), pa.array(ids, pa.list_(pa.string()))]

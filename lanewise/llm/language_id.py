@@ -3,8 +3,8 @@
 For each language a zstandard raw-content dictionary holds sample text.  A text
 compresses best with the dictionary of its own language.  Texts are compressed
 in blocks, so that a long text keeps drawing on the dictionary instead of on
-itself.  A narrow margin between the two smallest sizes means that no language
-fits clearly, and the text is rejected.
+itself.  If the margins between the two smallest sizes are narrow in its blocks,
+no language fits clearly, and the text is rejected.
 """
 
 import re
@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from lanewise.llm.batches import portions
+
 UNDETERMINED = "und"
-BLOCK_BYTES = 2000
+BLOCK_BYTES = 500
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -62,16 +64,22 @@ class LanguageSizes:
             for lang, content in dictionaries.items()
         }
 
-    def best(self, text: str | None) -> tuple[str, float, int]:
-        """The language, the margin to the next one (0 to 1) and the bytes compared."""
+    def best(self, text: str | None) -> tuple[str, float, float, int]:
+        """The language, its margin to the next one over the whole text, the mean
+        margin within blocks (both 0 to 1) and the bytes compared."""
         letters = letters_of(text or "")
         if not self.compressors or not any(map(str.isalpha, letters)):
-            return UNDETERMINED, 0.0, 0
+            return UNDETERMINED, 0.0, 0.0, 0
         data = letters.encode()
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = sorted((sum(len(c.compress(b)) for b in blocks), place, lang) for place, (lang, c) in enumerate(self.compressors.items()))
-        margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-        return sizes[0][2], margin, len(data)
+        sizes = [[len(c.compress(block)) for block in blocks] for c in self.compressors.values()]
+        totals = [sum(row) for row in sizes]
+        lang = list(self.compressors)[totals.index(min(totals))]
+        if len(sizes) == 1:
+            return lang, 1.0, 1.0, len(data)
+        least, second = sorted(totals)[:2]
+        pairs = [sorted(block)[:2] for block in zip(*sizes, strict=True)]
+        return lang, 1 - least / second, 1 - sum(a for a, _ in pairs) / sum(b for _, b in pairs), len(data)
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, min_bytes: int = 200) -> DataFrame:
@@ -79,9 +87,10 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
 
     `score` is the margin by which the best dictionary beats the next one.  A
     text is rejected (`accepted` false) when it has no letters, with `lang_pred`
-    `und`, or when it has at least `min_bytes` of letters and its margin is under
-    `min_margin`; shorter texts are too short for a clear margin.  Ties go to
-    the language with more rows in the fitted data.  All columns of `docs` stay,
+    `und`, or when it has at least `min_bytes` of letters and the margins within
+    its blocks are under `min_margin`; shorter texts are too short for clear
+    margins.  A text that mixes languages is clear in each part and so accepted.
+    Ties go to the language with more rows in the fitted data.  All columns of `docs` stay,
     but for earlier ones of these three names.
     """
     added = {"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}
@@ -90,12 +99,12 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = LanguageSizes(content.value)
-        for batch in batches:
+        for batch in portions(batches):
             found = [sizes.best(text) for text in batch["text"].to_pylist()]
             columns = [
-                [lang for lang, _, _ in found],
-                [margin for _, margin, _ in found],
-                [lang != UNDETERMINED and (margin >= min_margin or n < min_bytes) for lang, margin, n in found],
+                [lang for lang, *_ in found],
+                [margin for _, margin, *_ in found],
+                [lang != UNDETERMINED and (clear >= min_margin or n < min_bytes) for lang, _, clear, n in found],
             ]
             arrays = [pa.array(values, kind) for values, kind in zip(columns, added.values(), strict=True)]
             yield pa.record_batch([*batch.columns, *arrays], names=[*batch.schema.names, *added])

@@ -14,7 +14,7 @@ def bpe():
 
 
 @pytest.fixture(scope="module")
-def reference(bpe):
+def library(bpe):
     return tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in bpe.tokens.items()}, special_tokens={})
 
 
@@ -27,10 +27,10 @@ def odd_texts():
     ]
 
 
-def test_ids_equal_the_tokenizer_library(bpe, reference):
+def test_ids_equal_the_tokenizer_library(bpe, library):
     texts = odd_texts()[:-1] + [text or "" for _, text, _, _ in documents()]
     for text, ids in zip(texts, bpe.encode(texts), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
 
 
 def test_decoding_returns_the_text(bpe):

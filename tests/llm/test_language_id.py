@@ -25,6 +25,13 @@ def test_odd_texts(spark):
     assert not found[4].accepted and found[4] == found[5]
 
 
+def test_mixed_languages_are_accepted(spark):
+    rng = random.Random(9)
+    mixed = sentence(rng, 300) + " " + sentence(rng, 300, "fr")
+    found = identify_languages(frame(spark, [(1, mixed, None, "")]), fit_dictionaries(frame(spark, labelled(1)))).first()
+    assert found.accepted and found.lang_pred in ("en", "fr")
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_dictionaries(frame(spark, [(1, None, "en", ""), (2, "text", None, "")])) == {}
     assert identify_languages(frame(spark, labelled(1, 2)), {}).where("accepted").count() == 0
