@@ -20,6 +20,7 @@ from lanewise.llm.batches import portions
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 500
+HASHES = 2**40
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -37,13 +38,21 @@ def fit_dictionaries(labelled: DataFrame, rows_per_language: int = 400, chars_pe
     rows, most frequent first.
     """
     rows = labelled.where("text is not null and lang is not null")
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    if not counts:
+        return {}
+    # Least hashes lie below this bound, which a few times as many rows pass as are
+    # wanted, so the rows to rank don't grow with the table.
+    bounds = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, 4 * rows_per_language / n) * HASHES))])
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(HASHES))
+    ranked = Window.partitionBy("lang").orderBy(place, "text")
     sample = (
-        rows.select("doc_id", "lang", F.substring("text", 1, chars_per_row).alias("text"))
-        .withColumn("place", F.row_number().over(chosen))
+        rows.where(place < bounds[F.col("lang")])
+        .select("doc_id", "lang", F.substring("text", 1, chars_per_row).alias("text"))
+        .withColumn("place", F.row_number().over(ranked))
         .where(F.col("place") <= rows_per_language)
     )
-    texts: dict[str, list[str]] = {row["lang"]: [] for row in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
+    texts: dict[str, list[str]] = {lang: [] for lang in counts}
     for row in sample.orderBy("lang", "place").collect():
         texts[row["lang"]].append(letters_of(row["text"]))
     return {lang: " ".join(parts).encode()[:dictionary_bytes] for lang, parts in texts.items()}

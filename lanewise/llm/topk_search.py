@@ -7,8 +7,6 @@ are probed only for candidates that can still reach the k-th best score so far.
 The best of each shard are then merged.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window

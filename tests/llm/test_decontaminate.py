@@ -1,10 +1,9 @@
+import random
 import re
 
 from lanewise.llm.decontaminate import find_benchmark_passages
 from tests.llm.samples import documents, frame, sentence
 
-import random
-
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
 
@@ -35,9 +34,12 @@ def result(found):
 def test_every_window_is_found(spark):
     rng = random.Random(2)
     passage = sentence(rng, 30)
-    items = [(1, passage), (10, passage.upper()), (2, sentence(rng, 15)), (3, "Été, ÉTÉ"), (4, ""), (5, None), (6, "other-thing"), (None, sentence(rng, 12)), (2, sentence(rng, 11))]
+    unnamed = sentence(rng, 12)
+    items = [(1, passage), (10, passage.upper()), (2, sentence(rng, 15)), (2, sentence(rng, 11)), (None, unnamed)]
+    items += [(3, "Été, ÉTÉ"), (4, ""), (5, None), (6, "other-thing")]
     cut = " ".join(passage.split()[3:14])
-    docs = [*documents(3, 30), (900, f"x {passage} {passage} y", "en", ""), (901, cut.replace(" ", " -- ").title(), "en", ""), (902, "été ÉTÉ", "fr", ""), (903, items[7][1], "", ""), (904, " ".join([sentence(rng, 3000), passage]), "", "")]
+    texts = [f"x {passage} {passage} y", cut.replace(" ", " -- ").title(), "été ÉTÉ", unnamed, f"{sentence(rng, 3000)} {passage}"]
+    docs = [*documents(3, 30), *((900 + i, text, "en", "") for i, text in enumerate(texts))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = sorted(by_hand(docs, items))
     assert sum(row[2] > 0 for row in expected) > 3
