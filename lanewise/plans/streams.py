@@ -20,9 +20,10 @@ from lanewise.streaming.views import (
 FILES_PER_BATCH = 100
 
 
-def upsert_latest_readings(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    """Merge the raw feed into the clean table one received-week at a time;
-    a rerun resumes after the last merged week.  Returns the clean table."""
+def upsert_latest_readings(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Merge the raw feed into the clean table in batches of `days` days of
+    delivery; a rerun resumes after the last merged batch.  Returns the clean
+    table."""
     out = output_dir(spark, folder, "upsert_latest_readings")
     return run_batches(spark, readings_at(spark, folder), f"{out}/clean_readings", days=days)
 
