@@ -54,8 +54,11 @@ def _messages(field: str, role: str, text: str) -> Layout:
 
 def _from_and_value() -> Column:
     """Messages whose senders are called human and gpt."""
-    role = lambda m: F.when(m["from"] == "human", "user").when(m["from"] == "gpt", TRAINED_ROLE).otherwise(m["from"])
-    return F.transform("conversations", lambda m: turn(role(m), m["value"]))
+
+    def role(sender: Column) -> Column:
+        return F.when(sender == "human", "user").when(sender == "gpt", TRAINED_ROLE).otherwise(sender)
+
+    return F.transform("conversations", lambda m: turn(role(m["from"]), m["value"]))
 
 
 def _with_input() -> Column:
