@@ -22,7 +22,7 @@ def words_at(data: bytes, offsets: np.ndarray) -> np.ndarray:
 def sort_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of `data` at `starts` by their first `depth` bytes.
 
-    Every start must have `depth` bytes after it, and `depth` be at least 24.
+    Every start must have `depth` bytes after it, and `depth` be at least 32.
     Returns the order, as indexes into `starts`, and for each place in it the
     number of its class: suffixes of one class are equal up to `depth`.
     """
@@ -40,8 +40,19 @@ def sort_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
 
     firsts = np.flatnonzero(new)
     sizes = np.diff(np.r_[firsts, len(order)])
+    firsts, sizes = firsts[sizes > 1], sizes[sizes > 1]
     skip = SHALLOW_WORDS * WORD_BYTES
-    for first, size in zip(firsts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
+    if len(firsts):
+        # Groups of copies, equal to the last byte, are in order as they are.
+        ends = np.cumsum(sizes)
+        members = starts[order[np.arange(ends[-1]) + np.repeat(firsts - ends + sizes, sizes)]]
+        heads = np.repeat(starts[order[firsts]], sizes)
+        same = np.ones(len(members), bool)
+        for offset in (*range(skip, depth - WORD_BYTES, WORD_BYTES), depth - WORD_BYTES):
+            same &= words_at(data, members + offset) == words_at(data, heads + offset)
+        differ = ~np.logical_and.reduceat(same, ends - sizes)
+        firsts, sizes = firsts[differ], sizes[differ]
+    for first, size in zip(firsts.tolist(), sizes.tolist(), strict=True):
         members = order[first : first + size].tolist()
         offsets = starts[order[first : first + size]].tolist()
         place = first
