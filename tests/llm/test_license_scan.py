@@ -27,3 +27,24 @@ def test_scores_equal_the_dice_coefficient(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(frame(spark, [])).count() == 0
+
+
+def test_notices_are_found_within_other_text(spark):
+    # Texts made up around customary notices.
+    filler = "plain words of no meaning go on " * 20
+    rows = [
+        (1, "Unless stated otherwise, this text is released under the MIT License.", "", ""),
+        (2, f"{filler}\n{filler}Licensed under the Apache License, Version 2.0. {filler}", "", ""),
+        (3, f"First line.\n{filler}This work is licensed under the GNU\nGeneral Public License, version 3. {filler}", "", ""),
+        (4, f"Released under the MIT License. Released under the MIT License.{filler}", "", ""),
+        (5, "under the the mit under the under the " * 50, "", ""),
+        (6, "one two three four five released under some the MIT license", "", ""),
+    ]
+    found = sorted(tuple(r) for r in scan_licenses(frame(spark, rows)).collect())
+    assert found == [
+        (1, 1, "MIT", 1.0, "released under the MIT License."),
+        (2, 2, "Apache-2.0", 1.0, "Licensed under the Apache License, Version 2.0."),
+        (3, 0, "GPL-3.0-only", 1.0, "This work is licensed under the GNU\nGeneral Public License, version 3."),
+        (4, 1, "MIT", 1.0, "Released under the MIT License."),
+        (4, 1, "MIT", 1.0, "Released under the MIT License."),
+    ]
