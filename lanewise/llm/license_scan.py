@@ -13,6 +13,8 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.llm.license_texts import LICENSE_TEXTS
+
 # Customary notices by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,6 +35,8 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 )
 
+# Some notices are among the texts too; equal ones are compared once.
+TEMPLATES = tuple(dict.fromkeys((*NOTICES, *LICENSE_TEXTS)))
 NEVER = 2**31 - 1
 WORD = "[^A-Za-z0-9]*[A-Za-z0-9]+[^A-Za-z0-9\\s]*"  # with what stands before it, and the marks right after it
 
@@ -136,7 +140,7 @@ def _runs(found: Column, threshold: float) -> Column:
     return F.filter(F.transform(hits, run), lambda r: r["order"] <= 0)
 
 
-def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = NOTICES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """License notices found anywhere in the `text` of each row.
 
     Returns `doc_id`, `line` (from 1; 0 for a notice that goes on over a line

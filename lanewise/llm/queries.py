@@ -61,7 +61,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """License notices in the documents: one row per line that holds one."""
+    """License notices in the documents: one row for each."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
 
 

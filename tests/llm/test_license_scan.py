@@ -1,4 +1,5 @@
 from lanewise.llm.license_scan import scan_licenses, template_bigrams
+from lanewise.llm.license_texts import FULL_TEXTS
 from tests.llm.samples import documents, frame
 
 
@@ -48,3 +49,18 @@ def test_notices_are_found_within_other_text(spark):
         (4, 1, "MIT", 1.0, "Released under the MIT License."),
         (4, 1, "MIT", 1.0, "Released under the MIT License."),
     ]
+
+
+def test_standard_texts_and_headers_are_found_within_documents(spark):
+    # Documents made up around standard licence texts.
+    full = {license_id: " ".join(text.split()) for license_id, text in FULL_TEXTS}
+    header = """This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version."""
+    shared = "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."
+    texts = [*full.values(), full["MIT"].replace("Software", "Program") + " Copyright (c) somebody. " + full["MIT"], header, shared]
+    rows = [(i, f"A paragraph before it.\n\n{text}\n\nAnother paragraph after it.", "", "") for i, text in enumerate(texts)]
+    found = sorted((r.doc_id, r.license_id) for r in scan_licenses(frame(spark, rows)).collect())
+    n = len(full)
+    assert found == [*enumerate(full), (n, "MIT"), (n, "MIT"), (n + 1, "GPL-2.0-or-later"), (n + 2, "CC-BY-NC-4.0")]
