@@ -19,8 +19,15 @@ from lanewise.plans_support import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and long ones that fit no language clearly."""
-    return identify_languages(docs, fit_dictionaries(docs)).where("accepted").select(docs.columns)
+    """Drop documents without letters and long ones that fit no language clearly.
+
+    If no document names its language, there is nothing to compare with, and all
+    documents with letters stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, dictionaries).where("accepted").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
