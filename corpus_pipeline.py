@@ -6,7 +6,7 @@ the dataset folder.  All but the last return the columns of `documents`.
     python -c "import corpus_pipeline as p; p.run(spark, '/data/corpus')"
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm.byte_bpe import encode_documents
@@ -36,12 +36,26 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
+def without_cut_characters(text: Column) -> Column:
+    """Drop what is left of characters that a cut went through.
+
+    These become U+FFFD, so those that the text had before are written in another
+    way meanwhile: as an escape character and a letter.
+    """
+    escapes = (("\x1a", "\x1aa"), ("\ufffd", "\x1ab"))
+    for plain, escaped in escapes:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for plain, escaped in reversed(escapes):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
+
+
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings that earlier documents have; drop documents of which nothing is left."""
     left = remove_repeats(docs, carry=("lang", "source"))
-    # Characters that a cut went through are dropped.
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(whole)
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") > 0, without_cut_characters(whole)).otherwise(F.make_valid_utf8(whole))
     kept = left.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

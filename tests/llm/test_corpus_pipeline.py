@@ -10,3 +10,11 @@ def test_documents_without_language_labels_stay(spark):
     docs = corpus(spark, [(1, "Some words.", None, ""), (2, "été", None, ""), (3, "12 + 3_4", None, ""), (4, None, None, ""), (5, "", None, "")])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2] and kept.columns == docs.columns
+
+
+def test_cuts_drop_only_the_characters_they_went_through(spark):
+    # Made-up texts with deliberately odd characters; the last bytes of "é" and "ĩ" are equal.
+    passage = " a passage of more than fifty bytes that both of the documents have"
+    docs = corpus(spark, [(1, f"First é{passage}", "en", ""), (2, f"Odd \ufffd and \x1a and \x1ab stay ĩ{passage}", "en", "")])
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, "").collect()}
+    assert kept == {1: f"First é{passage}", 2: "Odd \ufffd and \x1a and \x1ab stay "}
