@@ -7,7 +7,7 @@ name, and returns one result row per document unless it says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, near_dedup, sharding, suffix_dedup, token_lengths, topk_search
+from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, merkle_manifest, near_dedup, sharding, suffix_dedup, token_lengths, topk_search
 from lanewise.sources.tables import table_path
 
 HELD_OUT_FOLDS = 3
@@ -96,3 +96,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their runs of four words."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Check received copies of documents against the manifest of the originals.
+
+    `docs` holds `received_text` beside the columns of `documents`.  A copy is
+    verified if its digest leads to the root along the original's path.
+    """
+    about = ["doc_id", "source", "lang", "n_chars"]
+    leaf, received = (merkle_manifest.row_digest(*about, text) for text in ("text", "received_text"))
+    proven = merkle_manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"), received.alias("received")), "source", "doc_id", "leaf")
+    path = F.col("path")
+    found = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.proof(path), 256).alias("proof_sha256"), merkle_manifest.folded(F.col("received"), path).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
