@@ -7,7 +7,8 @@ name, and returns one result row per document unless it says otherwise.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, merkle_manifest, near_dedup, sharding, suffix_dedup, token_lengths, topk_search
+from lanewise.llm import byte_bpe, chat_format, decontaminate, language_id, license_scan, merkle_manifest, near_dedup, sharding, suffix_dedup, token_files, token_lengths, topk_search
+from lanewise.plans_support import output_dir, write_table
 from lanewise.sources.tables import table_path
 
 HELD_OUT_FOLDS = 3
@@ -41,6 +42,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents' token ids to compressed files, and what is read back from them."""
+    blocks = write_table(token_files.encode_blocks(read_table(spark, folder, "documents")), output_dir(spark, folder, "token_files"))
+    return token_files.read_documents(blocks).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats passages of the benchmark, and of which items."""
     found = decontaminate.find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
