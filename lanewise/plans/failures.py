@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import failure_forecast as forecast
 from lanewise.operators import failures as f
+from lanewise.operators import outages
 from lanewise.plans.readings import clean_readings_at, over_clean
 from lanewise.plans_support import materialize, output_dir, write_table
 
@@ -41,6 +42,18 @@ def weekday_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
     return f.weekday_failure_profile(clean_readings_at(spark, folder))
 
 
+def failure_onset_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What each lane measured last before an outage, to see whether failures
+    follow heavy traffic, odd readings or silence."""
+    return outages.failure_onset_context(clean_readings_at(spark, folder))
+
+
+def co_failing_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of devices that fail in the same hours more often than chance, to find
+    shared power or communication faults."""
+    return outages.co_failing_devices(materialize(clean_readings_at(spark, folder).select("device_id", "reading_hour", "status")))
+
+
 def device_failure_forecast(spark: SparkSession, folder: str, first_test_day: dt.date = dt.date(2023, 12, 19)) -> DataFrame:
     """Probability that a device fails on a day, predicted from the days before.
 
@@ -90,6 +103,34 @@ FROM (
 GROUP BY device_id, detector_id, lane_id, grp
 """)
 
+FAILURE_ONSET_CONTEXT_SQL = over_clean("""
+SELECT device_id, detector_id, lane_id, episode_start, last.cst_time AS last_time,
+       CAST(floor(epoch(episode_start - last.cst_time) / 60) AS BIGINT) AS gap_minutes, last.status AS last_status,
+       last.lane_count AS last_count, last.lane_occupancy AS last_occupancy, last.lane_speed AS last_speed
+FROM (
+  SELECT f.device_id, f.detector_id, f.lane_id, f.cst_time AS episode_start,
+         (SELECT arg_max(struct_pack(cst_time := w.cst_time, status := w.status, lane_count := w.lane_count,
+                                     lane_occupancy := w.lane_occupancy, lane_speed := w.lane_speed), w.cst_time)
+          FROM r w WHERE w.device_id = f.device_id AND w.detector_id = f.detector_id AND w.lane_id = f.lane_id
+            AND w.cst_time < f.cst_time AND w.status IS DISTINCT FROM 'SENSOR_FAILURE') AS last
+  FROM r f ANTI JOIN r b
+    ON b.device_id = f.device_id AND b.detector_id = f.detector_id AND b.lane_id = f.lane_id
+   AND b.cst_time = f.cst_time - INTERVAL 5 MINUTE AND b.status = 'SENSOR_FAILURE'
+  WHERE f.status = 'SENSOR_FAILURE' AND f.device_id IS NOT NULL AND f.detector_id IS NOT NULL
+    AND f.lane_id IS NOT NULL AND f.cst_time IS NOT NULL
+)
+""")
+
+CO_FAILING_DEVICES_SQL = over_clean("""
+SELECT device_a, device_b, (SELECT count(DISTINCT reading_hour) FROM r) AS n_hours, a.n AS n_a, b.n AS n_b, n_both,
+       n_both * (SELECT count(DISTINCT reading_hour) FROM r) / (a.n * b.n) AS lift
+FROM (SELECT x.device_id AS device_a, y.device_id AS device_b, count(*) AS n_both
+      FROM failed x JOIN failed y ON x.reading_hour = y.reading_hour AND x.device_id < y.device_id GROUP BY ALL)
+JOIN (SELECT device_id, count(*) AS n FROM failed GROUP BY ALL) a ON a.device_id = device_a
+JOIN (SELECT device_id, count(*) AS n FROM failed GROUP BY ALL) b ON b.device_id = device_b
+""", more_ctes=""",
+failed AS (SELECT DISTINCT device_id, reading_hour FROM r WHERE status = 'SENSOR_FAILURE' AND reading_hour IS NOT NULL)""")
+
 DETECTOR_COMPLETENESS_SQL = over_clean("""
 SELECT device_id, detector_id, lane_id, reading_date, count(DISTINCT cst_time) AS n_intervals,
        count(*) FILTER (WHERE status = 'OK') AS n_ok, count(DISTINCT cst_time) / 288 AS completeness
