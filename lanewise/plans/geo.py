@@ -1,8 +1,10 @@
 """Location and county jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.operators import geo as g
+from lanewise.operators import nearest
 from lanewise.plans.readings import clean_readings_at, over_clean, write_table
 from lanewise.plans_support import output_dir
 from lanewise.sources.tables import boundaries_at, locations_at
@@ -78,6 +80,35 @@ def duplicate_location_ids(spark: SparkSession, folder: str) -> DataFrame:
     return g.duplicate_location_ids(locations_at(spark, folder))
 
 
+def nearest_site_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic at every listed place, estimated from the three nearest reporting sites."""
+    working = clean_readings_at(spark, folder).where("status = 'OK' and site_key is not null and lane_count is not null")
+    volumes = working.groupBy(F.col("site_key").alias("site")).agg(F.avg("lane_count").alias("volume"))
+    return nearest.nearest_site_volume(volumes, locations_at(spark, folder))
+
+
+NEAREST_SITE_VOLUME_SQL = over_clean("""
+SELECT infodevice_id, latitude, longitude, any_value(own_count) AS own_count,
+       avg(volume) FILTER (WHERE place <= 3) AS estimate, min(km) AS nearest_km
+FROM (
+  SELECT p.*, s.volume, s.km, row_number() OVER (PARTITION BY p.infodevice_id, p.latitude, p.longitude ORDER BY round(s.km, 6), s.site) AS place
+  FROM p LEFT JOIN (
+    SELECT a.infodevice_id AS id, a.latitude AS lat, a.longitude AS lon, b.infodevice_id AS site, any_value(b.own_count) AS volume,
+           min(12742 * asin(sqrt(pow(sin(radians(a.latitude - b.latitude) / 2), 2)
+                                 + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(a.longitude - b.longitude) / 2), 2)))) AS km
+    FROM p a JOIN p b ON a.infodevice_id <> b.infodevice_id AND b.own_count IS NOT NULL GROUP BY ALL
+  ) s ON s.id = p.infodevice_id AND s.lat = p.latitude AND s.lon = p.longitude
+) GROUP BY ALL
+""", more_ctes=""",
+p AS MATERIALIZED (
+  SELECT DISTINCT infodevice_id, latitude, longitude, own_count
+  FROM detector_locations LEFT JOIN (
+    SELECT site_key AS infodevice_id, avg(lane_count) AS own_count FROM r WHERE status = 'OK' AND lane_count IS NOT NULL GROUP BY ALL
+  ) USING (infodevice_id)
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)""")
+
+
 INGEST_LOCATIONS_SQL = """
 SELECT infodevice_id AS location_id, latitude, longitude, description FROM detector_locations
 """

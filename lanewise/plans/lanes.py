@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import lanes
+from lanewise.operators import lanes, volumes
 from lanewise.plans.readings import clean_readings_at, over_clean
+from lanewise.plans_support import materialize, output_dir, write_table
 
 
 def lane_balance_by_detector(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +24,18 @@ def unusual_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
     return lanes.unusual_traffic_hours(clean_readings_at(spark, folder))
 
 
+def missing_volume_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lane's mean count at every hour, with estimates where it didn't report.
+
+    The completed table is written, and next to it the error of the estimates for
+    hours that were hidden for the test.
+    """
+    out = output_dir(spark, folder, "missing_volume_estimates")
+    hours = materialize(volumes.lane_hours(clean_readings_at(spark, folder)))
+    write_table(volumes.estimate_errors(hours), f"{out}/errors")
+    return write_table(volumes.complete_volumes(hours), f"{out}/volumes")
+
+
 # Readings of known lanes and hours with a vehicle count.
 _COUNTED = """,
 c AS (
