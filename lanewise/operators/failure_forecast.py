@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.time import weekday
+from lanewise.operators.models import nothing_to_learn, without_predictions
 from lanewise.operators.quality import is_sensor_failure
 
 FAILED_READINGS = 12  # one hour of a lane
@@ -41,10 +42,13 @@ def device_days(r: DataFrame) -> DataFrame:
 def forecast_failures(cases: DataFrame, first_test_day: dt.date) -> tuple:
     """(predictions, quality): the estimated probability of failure for each case
     from `first_test_day` on, by boosted trees fitted on the cases before it, and
-    the area under the ROC curve over these test cases."""
+    the area under the ROC curve over these test cases.  Without test cases there are
+    no predictions and the quality is None."""
     features = [name for name in cases.columns if name not in ("device_id", "reading_date", "label")]
     steps = [VectorAssembler(inputCols=features, outputCol="features"), GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=42)]
     early = F.col("reading_date") < F.lit(first_test_day)
+    if cases.where(~early).isEmpty() or nothing_to_learn(cases.where(early), cases.where(~early), f" before {first_test_day}"):
+        return without_predictions(cases, "device_id", "reading_date"), None
     scored = Pipeline(stages=steps).fit(cases.where(early)).transform(cases.where(~early))
     quality = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
     probability = vector_to_array("probability")[1]

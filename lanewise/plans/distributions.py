@@ -30,11 +30,11 @@ def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Write the readings without outliers and the before/after row counts.
 
-    The fences need all clean readings, which are written once and read back
-    so the fences and the filter read the same rows.
+    The fences and the filter read the same clean readings, which are kept only
+    for the run.
     """
     out = output_dir(spark, folder, "outlier_cleaning")
-    r = write_table(clean_readings_at(spark, folder), f"{out}/clean_readings")
+    r = materialize(clean_readings_at(spark, folder))
     cleaned = write_table(d.remove_outliers(r), f"{out}/readings_without_outliers")
     write_table(d.table_shape({"clean": r, "without_outliers": cleaned}), f"{out}/table_shape")
     return cleaned.select(*CLEAN_READINGS_COLUMNS)

@@ -2,13 +2,16 @@
 tables written there."""
 
 import hashlib
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lanewise import __version__, fs
 
+SCHEMA_FILE = "_schema"
 OUTPUT_DIR_SETTING = "spark.lanewise.output.dir"
 
 
@@ -60,12 +63,15 @@ def write_table(df: DataFrame, path: str, partition_by: str = None) -> DataFrame
     """Write `df` as a new version of the table at `path` and return it.
 
     Each run writes a folder of its own, so results of earlier runs stay
-    readable and a stopped write leaves the previous version in place.
+    readable and a stopped write leaves the previous version in place.  The
+    schema is kept beside the rows, as a partitioned table without rows has no
+    file to take it from.
     """
     writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     version = f"{path}/run={time.time_ns():020d}"
     writer.parquet(version)
-    return df.sparkSession.read.parquet(version)
+    fs.write_text(df.sparkSession, f"{version}/{SCHEMA_FILE}", df.schema.json())
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -73,4 +79,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     versions = fs.numbered_segments(spark, path)
     if not versions:
         raise FileNotFoundError(f"no complete table at {path}")
-    return spark.read.parquet(versions[max(versions)])
+    newest = versions[max(versions)]
+    if not fs.exists(spark, f"{newest}/{SCHEMA_FILE}"):
+        return spark.read.parquet(newest)
+    return spark.read.schema(StructType.fromJson(json.loads(fs.read_text(spark, f"{newest}/{SCHEMA_FILE}")))).parquet(newest)
