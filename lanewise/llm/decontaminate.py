@@ -1,29 +1,36 @@
 """Benchmark passages inside documents, found by Wu-Manber search.
 
-Every run of ten consecutive words of a benchmark item is a window to find.
+Every run of ten consecutive words of a benchmark item is a window to find; an item
+with fewer words, but not none, is one window.
 The search moves over a text word by word, looking at the two words that end at
 its position.  A table says how far it may advance without missing a window:
-far, if no window holds these words.  Where it may not advance, the windows
-ending with these words are compared with the text.  All segments of a batch of
+far, if no window holds these words.  Where it may not advance, the hash of the whole
+window selects the one to compare with the text.  All segments of a batch of
 texts advance together, as numpy arrays.
 """
 
+import functools
 import string
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.batches import portions
 from lanewise.llm.rolling import Substrings
+from lanewise.plans_support import materialize
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 SEGMENT_WORDS = 512
 CHUNK_BYTES = 1_000_000
+SLOTS_PER_WORD = 8
 SPACE = ord(" ")
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -36,12 +43,6 @@ def normalized(text: str | None) -> bytes:
     return b" ".join((text or "").encode().translate(TO_WORDS).split())
 
 
-def windows_of(text: str | None, size: int = WINDOW_WORDS) -> list[bytes]:
-    """Every run of `size` words; the whole text if it has fewer, but not none."""
-    words = normalized(text).split()
-    return [b" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
-
-
 class Words:
     """Word positions and hashes of several normalized texts, one after another."""
 
@@ -59,20 +60,38 @@ class Words:
 
 
 class WindowSearch:
-    """Wu-Manber tables for windows that all have the same number of words."""
+    """Wu-Manber tables for the windows of `size` words in some texts.
 
-    def __init__(self, windows: list[bytes], size: int):
-        self.windows, self.size, self.block = windows, size, min(BLOCK_WORDS, size)
-        words = Words(windows)
-        bits = max(10, (len(windows) * size * 8).bit_length())
+    Windows are kept as hashes and as places in the joined texts.  `owners` names the
+    text that each window is from; those of the k-th distinct window are
+    `owners[groups[k] : groups[k + 1]]`.
+    """
+
+    def __init__(self, texts: list[bytes], size: int):
+        self.size, self.block = size, min(BLOCK_WORDS, size)
+        n_words = sum(text.count(b" ") + 1 for text in texts)
+        bits = max(10, (n_words * SLOTS_PER_WORD).bit_length())
         self.table_shift = np.uint64(64 - bits)
-        self.shifts = np.full(1 << bits, size - self.block + 1, np.int64)
-        for place in range(self.block - 1, size):
-            slots = words.hashes(words.first + place, self.block) >> self.table_shift
-            np.minimum.at(self.shifts, slots.astype(np.int64), size - 1 - place)
-        suffixes = words.hashes(words.first + size - 1, self.block)
-        self.by_suffix = np.argsort(suffixes, kind="stable")
-        self.suffixes = suffixes[self.by_suffix]
+        self.shifts = np.full(1 << bits, size - self.block + 1, np.int8)
+        self.data = b" ".join(texts)
+        found, offset, number = [], 0, 0
+        for chunk in _chunks(texts):
+            words = Words(chunk)
+            place = np.arange(len(words.starts)) - np.repeat(words.first, words.counts)
+            # Words further in than a window is long end one, so nothing may be skipped there.
+            blocks = np.flatnonzero(place >= self.block - 1)
+            slots = (words.hashes(blocks, self.block) >> self.table_shift).astype(np.int64)
+            np.minimum.at(self.shifts, slots, np.maximum(size - 1 - place[blocks], 0).astype(np.int8))
+            last = np.flatnonzero(place >= size - 1)
+            owner = np.repeat(np.arange(number, number + len(chunk)), words.counts)[last]
+            found.append((words.hashes(last, size), words.starts[last - size + 1] + offset, words.ends[last] + offset, owner))
+            offset, number = offset + len(words.data) + 1, number + len(chunk)
+        hashes, begins, ends, owners = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        self.owners = owners[order].astype(np.int32)
+        self.hashes, first = np.unique(hashes[order], return_index=True)
+        self.groups = np.r_[first, len(order)]
+        self.begins, self.ends = begins[order[first]], ends[order[first]]
 
     def find(self, words: Words) -> Iterator[tuple[int, int]]:
         """The last word and the index of every occurrence of a window."""
@@ -87,34 +106,30 @@ class WindowSearch:
             shift = self.shifts[(blocks >> self.table_shift).astype(np.int64)]
             here = shift == 0
             if here.any():
-                yield from self._confirm(words, at[here], blocks[here])
+                yield from self._confirm(words, at[here])
             at = at + np.maximum(shift, 1)
             on = at < stop
             at, stop = at[on], stop[on]
 
-    def _confirm(self, words: Words, at: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[int, int]]:
-        left, right = np.searchsorted(self.suffixes, blocks, "left"), np.searchsorted(self.suffixes, blocks, "right")
-        found = right > left
-        begins, ends = words.starts[at - self.size + 1], words.ends[at]
-        for last, begin, end, i, j in zip(*(x[found].tolist() for x in (at, begins, ends, left, right)), strict=True):
-            text = words.data[begin:end]
-            for k in self.by_suffix[i:j]:
-                if self.windows[k] == text:
-                    yield last, int(k)
+    def _confirm(self, words: Words, at: np.ndarray) -> Iterator[tuple[int, int]]:
+        hashes = words.hashes(at, self.size)
+        k = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        alike = self.hashes[k] == hashes
+        at, k = at[alike], k[alike]
+        for last, window, begin, end in zip(*(x.tolist() for x in (at, k, words.starts[at - self.size + 1], words.ends[at])), strict=True):
+            if self.data[self.begins[window] : self.ends[window]] == words.data[begin:end]:
+                yield last, window
 
 
 class Benchmark:
     """Search for all windows of a set of (item id, text) pairs."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.items: dict[bytes, set[str]] = defaultdict(set)
+        by_size = defaultdict(list)
         for item, text in items:
-            for window in windows_of(text):
-                self.items[window].update({item} - {None})
-        sizes = defaultdict(list)
-        for window in self.items:
-            sizes[window.count(b" ") + 1].append(window)
-        self.searches = [WindowSearch(windows, size) for size, windows in sizes.items()]
+            if words := normalized(text):
+                by_size[min(WINDOW_WORDS, words.count(b" ") + 1)].append((item, words))
+        self.searches = [(WindowSearch([words for _, words in some], size), [item for item, _ in some]) for size, some in by_size.items()]
 
     def scan(self, texts: list[bytes]) -> Iterator[tuple[int, list[dict[str, int]], list[str]]]:
         """Word count, runs of hit words and ids of the items found, per text."""
@@ -122,11 +137,12 @@ class Benchmark:
         edges = np.zeros(len(words.starts) + 1, np.int64)
         found: dict[int, set[str]] = defaultdict(set)
         owners = words.first + words.counts
-        for search in self.searches if words.data else []:
+        for search, items in self.searches if words.data else []:
             for last, k in search.find(words):
                 edges[last - search.size + 1] += 1
                 edges[last + 1] -= 1
-                found[int(np.searchsorted(owners, last, "right"))] |= self.items[search.windows[k]]
+                owning = search.owners[search.groups[k] : search.groups[k + 1]]
+                found[int(np.searchsorted(owners, last, "right"))].update(items[i] for i in owning.tolist() if items[i] is not None)
         hit = np.cumsum(edges) > 0
         for i, (first, count) in enumerate(zip(words.first.tolist(), words.counts.tolist(), strict=True)):
             spans = []
@@ -136,11 +152,11 @@ class Benchmark:
             yield count, spans, sorted(found.get(i, ()))
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
+def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
     chunk, size = [], 0
     for text in texts:
-        chunk.append(normalized(text))
-        size += len(chunk[-1])
+        chunk.append(text)
+        size += len(text)
         if size >= CHUNK_BYTES:
             yield chunk
             chunk, size = [], 0
@@ -148,24 +164,39 @@ def _chunks(texts: list[str | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
+@dataclass(frozen=True)
+class SharedItems:
+    """Broadcast items with a name, by which a worker keeps the tables it built for them."""
+
+    name: str
+    items: Broadcast = field(compare=False)
+
+
+@functools.lru_cache(maxsize=1)
+def _tables(shared: SharedItems) -> Benchmark:
+    return Benchmark(shared.items.value)
+
+
 def _scan(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The columns of `docs` but `text`, and what its texts hold of `items`."""
     pairs = [(row[0], row[1]) for row in items.select(F.col("item_id").cast("string"), "text").collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+    shared = SharedItems(uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(pairs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = Benchmark(shared.value)
+        benchmark = _tables(shared)
         spans = pa.list_(pa.struct({"first": pa.int64(), "last": pa.int64()}))
         for batch in portions(batches):
-            rows = [row for chunk in _chunks(batch["text"].to_pylist()) for row in benchmark.scan(chunk)]
+            rows = [row for chunk in _chunks([normalized(text) for text in batch["text"].to_pylist()]) for row in benchmark.scan(chunk)]
             counts, runs, ids = zip(*rows, strict=True) if rows else ((), (), ())
             arrays = [pa.array(counts, pa.int64()), pa.array(runs, spans), pa.array(ids, pa.list_(pa.string()))]
-            yield pa.record_batch([batch["doc_id"], *arrays], names=["doc_id", "n_words", "spans", "item_ids"])
+            own = [name for name in batch.schema.names if name != "text"]
+            yield pa.record_batch([*(batch[name] for name in own), *arrays], names=[*own, "n_words", "spans", "item_ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words long, spans array<struct<first: long, last: long>>, item_ids array<string>")
+    own = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.drop("text").schema)
+    return docs.mapInArrow(run, f"{own}, n_words long, spans array<struct<first: long, last: long>>, item_ids array<string>")
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_broadcast_bytes: int = 64_000_000) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_broadcast_bytes: int = 16_000_000) -> DataFrame:
     """Words of each document that lie in a window of `benchmark`.
 
     Returns `doc_id`, `n_words`, `n_hit`, `spans` (runs of hit words, numbered
@@ -174,18 +205,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, max_broadcast
     window of an item whose id is null counts as a hit without naming an item.
     An empty table gives an empty result, and an empty benchmark no hits.
 
-    Each task holds the benchmark.  One larger than `max_broadcast_bytes` is split
-    into parts that are searched one after another; then each document's parts
-    are merged, for which `doc_id` must be unique.
+    Each worker holds the benchmark, in up to 25 times the memory of its text.  One
+    larger than `max_broadcast_bytes` is split into parts, which are searched one after
+    another over a stored copy of the texts.  Results are the same for every size.
     """
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // max_broadcast_bytes + 1
-    scans = [_scan(docs, benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)) for part in range(parts)]
-    found = scans[0]
-    if parts > 1:
-        for scan in scans[1:]:
-            found = found.unionAll(scan)
-        found = found.groupBy("doc_id").agg(
+    docs = docs.select("doc_id", "text")
+    if parts == 1:
+        found = _scan(docs, benchmark)
+    else:
+        # Rows are told apart by number, as ids may repeat.
+        numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
+        scans = [materialize(_scan(numbered, benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part))) for part in range(parts)]
+        found = functools.reduce(DataFrame.unionAll, scans).groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),

@@ -40,6 +40,7 @@ def test_every_window_is_found(spark):
     cut = " ".join(passage.split()[3:14])
     texts = [f"x {passage} {passage} y", cut.replace(" ", " -- ").title(), "été ÉTÉ", unnamed, f"{sentence(rng, 3000)} {passage}"]
     docs = [*documents(3, 30), *((900 + i, text, "en", "") for i, text in enumerate(texts))]
+    docs += [docs[-1], (docs[-2][0], *docs[-1][1:])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = sorted(by_hand(docs, items))
     assert sum(row[2] > 0 for row in expected) > 3
