@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from lanewise.llm import topk_search
@@ -39,7 +40,19 @@ def test_fewer_candidates_than_asked_for(spark):
     assert topk_search.top_k(table.where("false"), table.where("false"), 5).count() == 0
 
 
-def test_large_components(spark):
-    table = spark.createDataFrame([(1, [1e6, 0.5]), (2, [1e6, 1.0]), (3, [1e30, 0.0])], SCHEMA)
-    score = (256 * 10**6) ** 2 + 128 * 256
-    assert sorted(tuple(r) for r in topk_search.top_k(table, table, 2).collect()) == [(1, 1, 2, score), (2, 1, 1, score)]
+def test_large_components(spark, monkeypatch):
+    """Large vectors mix with small ones, and none is left out."""
+    rng = random.Random(6)
+    rows = [(i, [rng.choice([0.5, -3.0, 1e6, 2e6 + 0.3, -1e5]) if i % 3 else rng.random() for _ in range(6)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(tuple(r) for r in topk_search.top_k(table, table, 5).collect()) == sorted(by_hand(rows, {i for i, _ in rows}, 5))
+
+
+def test_scores_beyond_64_bits(spark):
+    """Only scores that would be returned matter."""
+    rows = [(1, [1e6] * 256), (2, [-1e6] * 256), (3, [1.0] * 256), (4, [0.5] * 256)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert [r.vec_id for r in topk_search.top_k(table.where("vec_id = 1"), table, 2).orderBy("rank").collect()] == [3, 4]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        topk_search.top_k(table.where("vec_id = 1"), table, 3).collect()
+    assert topk_search.exact_terms(np.array([1e308]))[0] == int(1e308) * 256
