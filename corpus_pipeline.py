@@ -18,6 +18,15 @@ from lanewise.llm.suffix_dedup import remove_repeats
 from lanewise.plans_support import materialize
 
 
+def with_safe_names(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """`docs` with names that no operator uses for all columns but the `used` ones.
+
+    The list brings them back under their own names.
+    """
+    names = {name: name if name in used else f"own_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(safe).alias(name) for name, safe in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and long ones that fit no language clearly.
 
@@ -27,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     dictionaries = fit_dictionaries(docs)
     if not dictionaries:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, dictionaries).where("accepted").select(docs.columns)
+    safe, own = with_safe_names(docs, ("doc_id", "text"))
+    return identify_languages(safe, dictionaries).where("accepted").select(own)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +63,13 @@ def without_cut_characters(text: Column) -> Column:
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings that earlier documents have; drop documents of which nothing is left."""
-    left = remove_repeats(docs, carry=("lang", "source"))
+    safe, own = with_safe_names(docs, ("doc_id", "text"))
+    left = remove_repeats(safe, carry=tuple(name for name in safe.columns if name not in ("doc_id", "text")))
     whole = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, without_cut_characters(whole)).otherwise(F.make_valid_utf8(whole))
     kept = left.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = kept.select(own)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
