@@ -105,20 +105,23 @@ def replace_pairs(symbols: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarr
     """Replace frequent pairs by symbols from `first` on; returns the new text and the pairs.
 
     Pairs are counted in a hash table in which each slot counts one of its pairs; the
-    others have their turn later.  Where pairs overlap, the more frequent one wins, and
-    every other one of equally frequent ones.
+    others have their turn later.  Where pairs overlap, the more frequent one wins.
     """
     pair = symbols[:-1] << np.uint64(32) | symbols[1:]
     slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
     owner = np.zeros(2**TABLE_BITS, np.uint64)
     owner[slot] = pair
-    count = np.bincount(slot[owner[slot] == pair], minlength=2**TABLE_BITS).astype(np.int32)
+    counted = owner[slot] == pair
+    count = np.bincount(slot[counted], minlength=2**TABLE_BITS).astype(np.int32)
     count[count < LEAST_USES] = 0
-    weight = np.where(owner[slot] == pair, count[slot], 0)
-    places = np.arange(len(weight))
-    changes = np.r_[True, weight[1:] != weight[:-1]]
-    chosen = (weight > 0) & ((places - np.maximum.accumulate(np.where(changes, places, 0))) % 2 == 0)
-    chosen[1:] &= weight[1:] >= weight[:-1]
+    weight = count[slot] * counted
+    chosen = weight > 0
+    chosen[1:] &= weight[1:] > weight[:-1]
+    # In a run of one symbol all pairs are alike, and every other one is taken.
+    alike = np.flatnonzero(pair[1:] == pair[:-1]) + 1
+    starts = np.r_[True, np.diff(alike) > 1]
+    offset = alike - alike[np.maximum.accumulate(np.where(starts, np.arange(len(alike)), 0))] if len(alike) else alike
+    chosen[alike[(offset % 2 == 1) & (weight[alike] > 0)]] = True
     chosen[:-1] &= weight[:-1] >= weight[1:]
     at = np.flatnonzero(chosen)
     used = np.bincount(slot[at], minlength=2**TABLE_BITS) >= LEAST_USES
