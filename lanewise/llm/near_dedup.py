@@ -1,17 +1,19 @@
 """Groups of near-duplicate documents by MinHash.
 
-A document is the set of its runs of four words.  Its signature holds, for each
-of 32 hash functions, 16 bits of the least hash in the set; two signatures
+A document is the set of its runs of words.  Its signature holds, for each
+of 40 hash functions, 16 bits of the least hash in the set; two signatures
 differ at few positions if the sets are similar.  The search for close
 signatures is a multi-index join: a signature is cut into chunks of four
-positions, and if two signatures differ at 15 positions or fewer, some chunk
+positions, and if two signatures differ at 19 positions or fewer, some chunk
 has at most one of them.  Each chunk is therefore looked up with each of its
-positions left out in turn, which finds all such pairs.
+positions left out in turn, which finds all such pairs.  Most pairs that differ
+at a few more positions share a chunk too, and they are let through up to 23:
+of sets with 80 % in common, fewer than one pair in ten million is missed.
 
 Close signatures only propose groups.  Links are confirmed on the full sets.
 Documents with equal sets are one node from the start.  Very large groups are cut
-into pieces, and each pair of pieces is compared by a task of its own.  A task
-returns what it has joined, never all pairs.
+into pieces (see `join_groups`).  A task returns what it has joined, never all
+pairs.
 """
 
 import hashlib
@@ -27,12 +29,13 @@ from lanewise.llm.components import connected_components
 from lanewise.llm.rolling import Substrings, mix
 from lanewise.plans_support import materialize
 
-POSITIONS = 32
+POSITIONS = 40
 CHUNK = 4
-MAX_DISTANCE = 2 * POSITIONS // CHUNK - 1
+MAX_DISTANCE = 23
 SIGNATURES_PER_PIECE = 4096
 TEXT_BYTES_PER_PIECE = 4_000_000
 ROWS_PER_TASK = 4_000
+HASHES = 2**40
 
 _SEEDS = mix(np.arange(1, 2 * POSITIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, POSITIONS, 1)
 
@@ -60,7 +63,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, `set_digest` (null for an empty set) and `signature`."""
+    """`doc_id`, `n_bytes`, `n_shingles`, `set_digest` (null for an empty set) and `signature`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -70,10 +73,11 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 signatures.append(signature(found))
-            arrays = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))]
-            yield pa.record_batch(arrays, names=["doc_id", "n_shingles", "set_digest", "signature"])
+            arrays = [batch["doc_id"], batch["n_bytes"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))]
+            yield pa.record_batch(arrays, names=["doc_id", "n_bytes", "n_shingles", "set_digest", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, set_digest binary, signature array<int>")
+    texts = docs.select(F.col("doc_id").cast("long"), F.octet_length("text").alias("n_bytes"), "text")
+    return texts.mapInArrow(run, "doc_id long, n_bytes int, n_shingles long, set_digest binary, signature array<int>")
 
 
 def chunk_keys() -> Column:
@@ -106,20 +110,6 @@ class Forest:
             np.minimum.at(self.parent, np.maximum(one, other), np.minimum(one, other))
 
 
-def into_cells(members: DataFrame, group: str, weight: Column, limit: int) -> DataFrame:
-    """Deal the members of each group of two or more into `cell`s of bounded weight.
-
-    A group over `limit` is cut into pieces by the hash of `doc_id`, and any two
-    pieces meet in one cell, so every two members share a cell.
-    """
-    totals = members.groupBy(group).agg(F.count("*").alias("n"), F.sum(weight).alias("weight")).where("n > 1")
-    pieces = F.floor(F.col("weight") / limit).cast("int") + 1
-    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
-    partner = F.when(F.col("pieces") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda i: i != F.col("piece")))
-    dealt = members.join(totals.select(group, pieces.alias("pieces")), group).withColumn("piece", piece).withColumn("partner", F.explode(partner))
-    return dealt.withColumn("cell", F.xxhash64(group, F.least("piece", "partner"), F.greatest("piece", "partner"))).drop("pieces", "piece", "partner")
-
-
 def _links(ids: np.ndarray, forest: Forest) -> pa.Table:
     roots = forest.roots(np.arange(len(ids)))
     linked = roots != np.arange(len(ids))
@@ -168,13 +158,57 @@ def join_similar(table: pa.Table, words: int, percent: int) -> pa.Table:
     return _links(ids, forest)
 
 
-def _joined(cells: DataFrame, tasks: int, join: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Components of what `join` finds in the cells, several of which share a task."""
-    dealt = cells.withColumn("task", F.pmod("cell", F.lit(tasks)))
-    return connected_components(dealt.groupBy("task").applyInArrow(join, "doc_id long, root long"))
+def join_groups(members: DataFrame, contents: DataFrame, limit: int, tasks: int, join: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Components of the links that `join` finds between members of the same group.
+
+    `members` has `group`, `doc_id` and `weight`, and `contents` what `join` compares
+    for each `doc_id`.  A group that weighs more than `limit` is cut into pieces.
+    Each piece is first compared within itself and with a small share of the whole
+    group, which joins most of a group of copies into one tree.  Only members
+    outside the largest tree are then compared with all pieces.  So all pairs are
+    covered, while most members are sent once or twice, however large the group.
+    """
+
+    def components(cells: DataFrame) -> DataFrame:
+        dealt = cells.join(contents, "doc_id").withColumn("task", F.pmod("cell", F.lit(tasks)))
+        return connected_components(dealt.groupBy("task").applyInArrow(join, "doc_id long, root long"))
+
+    def numbers(count: str) -> Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
 
+    def piece_of(total: Column) -> Column:
+        return F.floor(total / limit).cast("int") + 1
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text_bytes_per_piece: int = TEXT_BYTES_PER_PIECE) -> DataFrame:
+    totals = materialize(members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total")).where("n > 1"))
+    sized = members.join(totals.select("group", "total", piece_of(F.col("total")).alias("pieces")), "group")
+    sized = sized.withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces").cast("int"))
+    shared = (F.col("pieces") > 1) & (F.pmod(F.xxhash64(F.lit("shared"), "doc_id"), F.lit(HASHES)) < HASHES * limit / 4 / F.col("total"))
+    dealt = sized.select("group", "doc_id", F.explode(F.when(shared, numbers("pieces")).otherwise(F.array("piece"))).alias("piece"))
+    found = components(dealt.select("doc_id", F.xxhash64("group", "piece").alias("cell")))
+
+    large = totals.where(F.col("total") >= limit)
+    if large.isEmpty():
+        return found
+    trees = found.withColumnRenamed("node", "doc_id")
+    placed = sized.join(large.select("group"), "group", "left_semi").join(trees, "doc_id", "left")
+    placed = materialize(placed.select("group", "doc_id", "weight", "pieces", "piece", F.coalesce("least", "doc_id").alias("tree")))
+    weights = placed.groupBy("group", "tree").agg(F.sum("weight").alias("weight")).groupBy("group")
+    largest = weights.agg(F.max_by("tree", F.struct("weight", "tree")).alias("largest"), (F.sum("weight") - F.max("weight")).alias("outside"))
+    split = materialize(largest.where("outside > 0").select("group", "largest", piece_of(F.col("outside")).alias("parts")))
+    placed = placed.join(split, "group").withColumn("part", F.when(F.col("tree") != F.col("largest"), F.pmod(F.xxhash64(F.lit("part"), "doc_id"), "parts").cast("int")))
+
+    # A part of the members outside meets every piece; the pieces leave out members that
+    # are in this part or have met it already.
+    outside = placed.where("part is not null").select("group", "doc_id", F.explode(numbers("pieces")).alias("piece"), "part")
+    later = F.filter(numbers("parts"), lambda part: part > F.coalesce("part", F.lit(-1)))
+    inside = placed.select("group", "doc_id", "piece", F.explode(later).alias("part"))
+    more = components(outside.unionAll(inside).select("doc_id", F.xxhash64("group", "piece", "part").alias("cell")))
+    return connected_components(found.unionAll(more))
+
+
+def near_duplicates(
+    docs: DataFrame, words: int = 5, percent: int = 80, signatures_per_piece: int = SIGNATURES_PER_PIECE, text_bytes_per_piece: int = TEXT_BYTES_PER_PIECE
+) -> DataFrame:
     """The group of near duplicates each document belongs to.
 
     Documents are linked if their sets of runs of `words` words have at least
@@ -182,23 +216,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, text_byt
     set), `component_id` (smallest `doc_id` reachable over links) and `kept`, true for
     that document.  Documents without words, null texts too, are linked with none.
 
-    `doc_id` must be a unique integer.  Pairs well above the threshold are always
-    proposed; right at it, one in some thousands may be missed.
+    `doc_id` is an integer.  Each row gets a result; rows with the same `doc_id` count
+    as one document.
     """
     described = materialize(describe(docs, words))
     tasks = described.count() // ROWS_PER_TASK + docs.sparkSession.sparkContext.defaultParallelism
     sets = materialize(described.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("doc_id")))
-    first = described.join(sets.select("doc_id"), "doc_id", "left_semi").select("doc_id", "signature")
+    first = described.join(sets.select("doc_id"), "doc_id", "left_semi")
 
-    keyed = first.select("doc_id", F.explode(chunk_keys()).alias("key"))
-    cells = into_cells(keyed, "key", F.lit(1), SIGNATURES_PER_PIECE).join(first, "doc_id").select("cell", "doc_id", "signature")
-    proposed = _joined(cells, tasks, join_signatures)
+    keyed = first.select(F.explode(chunk_keys()).alias("group"), "doc_id", F.lit(1).alias("weight"))
+    proposed = join_groups(keyed, first.select("doc_id", "signature"), signatures_per_piece, tasks, join_signatures)
 
-    members = proposed.unionAll(proposed.select(F.col("least").alias("node"), "least").distinct()).toDF("doc_id", "proposal")
-    # The members grow with the documents, so this join always shuffles both.
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members.hint("merge"), "doc_id")
-    cells = into_cells(texts, "proposal", F.octet_length("text"), text_bytes_per_piece).select("cell", "doc_id", "text")
-    linked = _joined(cells, tasks, lambda table: join_similar(table, words, percent)).toDF("first_id", "least")
+    members = proposed.unionAll(proposed.select(F.col("least").alias("node"), "least").distinct()).toDF("doc_id", "group")
+    members = members.join(described.select("doc_id", F.col("n_bytes").alias("weight")), "doc_id")
+    # The members grow with the documents, so their join with the texts always shuffles both.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").hint("merge")
+    linked = join_groups(members, texts, text_bytes_per_piece, tasks, lambda table: join_similar(table, words, percent)).toDF("first_id", "least")
 
     same = sets.withColumnRenamed("doc_id", "first_id").join(linked, "first_id", "left")
     component = F.coalesce("least", "first_id", "doc_id")

@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from lanewise.llm.components import connected_components
-from lanewise.llm.near_dedup import near_duplicates
+from lanewise.llm.near_dedup import CHUNK, MAX_DISTANCE, join_groups, near_duplicates, signature
 from tests.llm.samples import documents, frame, sentence
 
 
@@ -34,7 +37,41 @@ def test_groups_equal_a_full_comparison(spark):
     docs = frame(spark, rows)
     assert sorted(tuple(r) for r in near_duplicates(docs, words=4).collect()) == expected
     # Groups cut into many pieces give the same result.
-    assert sorted(tuple(r) for r in near_duplicates(docs, words=4, text_bytes_per_piece=2000).collect()) == expected
+    assert sorted(tuple(r) for r in near_duplicates(docs, words=4, signatures_per_piece=5, text_bytes_per_piece=2000).collect()) == expected
+
+
+def test_large_groups_are_sent_a_few_times_only(spark):
+    members = spark.range(1, 4001).selectExpr("id as doc_id", "id % 2 as group", "1 as weight")
+    sent = spark.sparkContext.accumulator(0)
+
+    def join_cells(table):
+        sent.add(table.num_rows)
+        rows = table.to_pandas()
+        # Members are alike if they have the same kind.
+        rows["root"] = rows.groupby(["cell", "kind"])["doc_id"].transform("min")
+        return pa.Table.from_pandas(rows[["doc_id", "root"]], preserve_index=False)
+
+    contents = members.selectExpr("doc_id", "if(doc_id > 3990, doc_id div 4, group) as kind")
+    found = {r.node: r.least for r in join_groups(members, contents, 100, 8, join_cells).collect()}
+    alike = {}
+    for doc_id, group, kind in members.join(contents, "doc_id").select("doc_id", "group", "kind").collect():
+        alike.setdefault((group, kind), []).append(doc_id)
+    assert found == {doc_id: min(ids) for ids in alike.values() for doc_id in ids if doc_id != min(ids)}
+    assert 4000 <= sent.value < 4 * 4000
+
+
+def test_pairs_at_the_threshold_are_proposed():
+    rng = np.random.default_rng(3)
+    for _ in range(20_000):
+        pool = rng.integers(0, 2**63, 10, dtype=np.uint64)
+        one, other = signature(pool[:9]), signature(pool[1:])
+        differ = (one != other).reshape(-1, CHUNK).sum(axis=1)
+        assert differ.sum() <= MAX_DISTANCE and differ.min() <= 1
+
+
+def test_rows_with_the_same_id_are_one_document(spark):
+    rows = [(1, "a b c d e f", "", ""), (1, "a b c d e f", "", ""), (2, "A b c d e f", "", "")]
+    assert sorted(tuple(r) for r in near_duplicates(frame(spark, rows)).collect()) == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
 
 
 def test_empty_table(spark):
