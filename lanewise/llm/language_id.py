@@ -20,6 +20,7 @@ from lanewise.llm.batches import portions
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 500
+SHORT_BYTES = 200
 HASHES = 2**40
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -33,8 +34,9 @@ def fit_dictionaries(labelled: DataFrame, rows_per_language: int = 400, chars_pe
     """Dictionary content per value of `lang`, from a bounded sample of rows.
 
     The sample is the `rows_per_language` rows of each language with the least
-    hash of `doc_id`, each cut to `chars_per_row`.  Rows with a null text or
-    language are not used.  The languages come in order of their number of
+    hash of `doc_id`, each cut to `chars_per_row`, and the dictionary is the first
+    `dictionary_bytes` of their letters: with long texts, fewer rows fill it.  Rows
+    with a null text or language are not used.  The languages come in order of their number of
     rows, most frequent first.
     """
     rows = labelled.where("text is not null and lang is not null")
@@ -91,19 +93,24 @@ class LanguageSizes:
         return lang, 1 - least / second, 1 - sum(a for a, _ in pairs) / sum(b for _, b in pairs), len(data)
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, min_bytes: int = 200) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, min_margin_short: float = 0.04, min_bytes: int = 40) -> DataFrame:
     """`lang_pred`, `score` and `accepted` for the whole `text` of each row.
 
     `score` is the margin by which the best dictionary beats the next one.  A
     text is rejected (`accepted` false) when it has no letters, with `lang_pred`
-    `und`, or when it has at least `min_bytes` of letters and the margins within
-    its blocks are under `min_margin`; shorter texts are too short for clear
-    margins.  A text that mixes languages is clear in each part and so accepted.
+    `und`, or when the margins within its blocks are under `min_margin`.  Texts with
+    fewer than 200 bytes of letters need `min_margin_short`, as chance weighs more
+    in them, and those with fewer than `min_bytes`, a few words, are accepted: even
+    clean ones show no clear margin.  A text that mixes languages is clear in each part and so accepted.
     Ties go to the language with more rows in the fitted data.  All columns of `docs` stay,
     but for earlier ones of these three names.
     """
     added = {"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}
     docs = docs.drop(*added)
+
+    def fits(lang: str, margin: float, n_bytes: int) -> bool:
+        return lang != UNDETERMINED and (n_bytes < min_bytes or margin >= (min_margin_short if n_bytes < SHORT_BYTES else min_margin))
+
     content = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +120,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_marg
             columns = [
                 [lang for lang, *_ in found],
                 [margin for _, margin, *_ in found],
-                [lang != UNDETERMINED and (clear >= min_margin or n < min_bytes) for lang, _, clear, n in found],
+                [fits(lang, clear, n) for lang, _, clear, n in found],
             ]
             arrays = [pa.array(values, kind) for values, kind in zip(columns, added.values(), strict=True)]
             yield pa.record_batch([*batch.columns, *arrays], names=[*batch.schema.names, *added])

@@ -1,6 +1,6 @@
 import random
 
-from lanewise.llm.language_id import UNDETERMINED, fit_dictionaries, identify_languages
+from lanewise.llm.language_id import UNDETERMINED, LanguageSizes, fit_dictionaries, identify_languages, letters_of
 from tests.llm.samples import DOCUMENT_SCHEMA, frame, sentence
 
 
@@ -25,6 +25,29 @@ def test_odd_texts(spark):
     assert not found[4].accepted and found[4] == found[5]
 
 
+def test_short_texts(spark):
+    rng = random.Random(4)
+    clean = [(i, sentence(rng, 15, lang), lang, "clean") for i, lang in enumerate(["en", "fr"] * 100)]
+    # Made-up words of letters that neither language uses in this way.
+    junk = [(i, " ".join("".join(rng.choices("bjkmpqvxyz", k=6)) for _ in range(15)), None, "junk") for i in range(200)]
+    found = identify_languages(frame(spark, clean + junk), fit_dictionaries(frame(spark, labelled(1))))
+    accepted = {r.source: r["count"] for r in found.where("accepted").groupBy("source").count().collect()}
+    assert accepted["clean"] >= 196 and accepted.get("junk", 0) <= 10
+
+
+def test_scores_are_the_margins_between_compressed_sizes(spark):
+    dictionaries = fit_dictionaries(frame(spark, labelled(1)))
+    rows = [(i, sentence(random.Random(i), n, lang), lang, "") for i, (n, lang) in enumerate([(3, "en"), (30, "fr"), (400, "en"), (2000, "fr")])]
+    for row in identify_languages(frame(spark, rows), dictionaries).collect():
+        data = letters_of(row.text).encode()
+        sizes = {}
+        for lang, content in dictionaries.items():
+            known = LanguageSizes({lang: content}).compressors[lang]
+            sizes[lang] = sum(len(known.compress(data[i : i + 500])) for i in range(0, len(data), 500))
+        assert row.lang_pred == min(sizes, key=sizes.get)
+        assert row.score == 1 - min(sizes.values()) / max(sizes.values())
+
+
 def test_mixed_languages_are_accepted(spark):
     rng = random.Random(9)
     mixed = sentence(rng, 300) + " " + sentence(rng, 300, "fr")
