@@ -11,7 +11,7 @@ from lanewise.streaming.table import CleanReadingsTable
 
 
 def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str, views=(),
-             max_files_per_trigger: int = None, available_now: bool = True):
+             max_files_per_trigger: int = None, available_now: bool = True, batches_per_fold: int = 20):
     """Stream raw deliveries from `source` (a landing folder of Parquet files,
     or one file) into the clean table and keep `views` up to date.
 
@@ -20,6 +20,8 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     a batch cut short is re-run and its merge is idempotent.  No row is
     dropped as late: a correction days after its reading still replaces it.
     With available_now the query processes what has arrived and stops.
+    The table and the views are folded every `batches_per_fold` batches, so a
+    query that runs without end doesn't slow down as batches add up.
     """
     reader = spark.readStream.schema(RAW_READINGS_SCHEMA)
     if max_files_per_trigger:
@@ -31,6 +33,10 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
         changes = table.merge(batch, batch_id)
         for view in views:
             view.apply(changes, batch_id)
+        # Only now has every view seen the changes that folding removes.
+        if (batch_id + 1) % batches_per_fold == 0:
+            for part in (table, *views):
+                part.fold()
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

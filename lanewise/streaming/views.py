@@ -2,7 +2,8 @@
 
 A correction contributes -1 times the record it replaced and +1 times itself,
 so counts go down as well as up.  A batch appends the sums of its own changes;
-reading a view adds them up.
+reading a view adds them up.  `fold` replaces what many batches wrote by one set
+of sums, so a view that is fed without end stays cheap to read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from lanewise import fs
 class IncrementalAggregate:
     """Sums of `measures` (name -> column over change rows) per `keys`.
 
-    Each batch writes one small Parquet folder.  A batch run again after a stop
-    finds its folder and is not added twice.
+    Each batch writes one small Parquet folder, `batch=N`, and `folded/upto=N` has
+    the sums of all batches up to N.  A batch run again after a stop finds one of
+    these and is not added twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys, measures: dict, key_types: dict):
@@ -24,19 +26,43 @@ class IncrementalAggregate:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.measures = {**measures, "n_rows": F.lit(1)}
+        self._written = []  # segments of this run, removed once folded
         self.schema = ", ".join([f"{k} {key_types[k]}" for k in self.keys] + [f"{m} bigint" for m in self.measures])
 
+    def _last_fold(self) -> tuple:
+        """Number and path of the latest fold; -1 and None if there is none."""
+        folds = fs.numbered_segments(self.spark, f"{self.path}/folded")
+        return max(folds.items(), default=(-1, None))
+
+    def _segments(self) -> dict:
+        """Paths that make up the view by the number of their last batch."""
+        upto, fold = self._last_fold()
+        later = {n: path for n, path in fs.numbered_segments(self.spark, self.path).items() if n > upto}
+        return {upto: fold, **later} if fold else later
+
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch's changes, once."""
         segment = f"{self.path}/batch={batch_id}"
-        if fs.completed(self.spark, segment):
+        if batch_id <= self._last_fold()[0] or fs.completed(self.spark, segment):
             return
         sums = [F.sum(F.col("sign") * value).cast("bigint").alias(name) for name, value in self.measures.items()]
         changes.groupBy(*self.keys).agg(*sums).write.mode("overwrite").parquet(segment)
+        self._written.append(segment)
+
+    def fold(self) -> None:
+        """Add up all batches so far and store the sums as one segment."""
+        segments = self._segments()
+        if len(segments) < 2:
+            return
+        fold = f"{self.path}/folded/upto={max(segments)}"
+        self.current().write.mode("overwrite").parquet(fold)
+        for segment in self._written:
+            fs.delete(self.spark, segment)
+        self._written = [fold]
 
     def current(self) -> DataFrame:
         """The groups with at least one kept reading."""
-        segments = fs.numbered_segments(self.spark, self.path).values()
+        segments = self._segments().values()
         if not segments:
             return self.spark.createDataFrame([], self.schema)
         added = self.spark.read.schema(self.schema).parquet(*segments).groupBy(*self.keys)

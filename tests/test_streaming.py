@@ -70,6 +70,24 @@ def test_stream_matches_batch_and_restarts(spark, scratch, data_dir):
     assert _rows(failure_counts(views[1].current())) == _rows(_batch_failure_counts(want))
 
 
+def test_segments_stay_few_over_many_batches(spark, scratch):
+    base = f"{scratch}/many-{uuid.uuid4().hex[:8]}"
+    rows = [reading(i, lane_id=i % 4, received_time=BASE_TIME + dt.timedelta(hours=i), status=["OK", "SENSOR_FAILURE"][i % 3 == 0]) for i in range(13)]
+    for row in rows:
+        raw_frame(spark, [row]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+    view = failure_count_state(spark, f"{base}/view")
+    run_feed(spark, f"{base}/landing", f"{base}/table", f"{base}/ck", [view], max_files_per_trigger=1, batches_per_fold=3)
+    want = clean_readings(raw_frame(spark, rows))
+    assert _rows(CleanReadingsTable(spark, f"{base}/table").read()) == _rows(want)
+    assert _rows(failure_counts(view.current())) == _rows(_batch_failure_counts(want))
+    assert fs.child_names(spark, f"{base}/table/changes") == []
+    assert len(fs.partition_names(spark, view.path)) <= 3
+    assert len(fs.child_names(spark, f"{view.path}/folded")) == 1
+    # A batch that is already part of the fold is not added again.
+    view.apply(CleanReadingsTable(spark, f"{base}/other").merge(raw_frame(spark, rows), 0), 2)
+    assert _rows(failure_counts(view.current())) == _rows(_batch_failure_counts(want))
+
+
 def test_corrections_replays_and_out_of_order(spark, scratch):
     base = f"{scratch}/merge-{uuid.uuid4().hex[:8]}"
     table = CleanReadingsTable(spark, f"{base}/table")
