@@ -93,15 +93,15 @@ class LanguageSizes:
         return lang, 1 - least / second, 1 - sum(a for a, _ in pairs) / sum(b for _, b in pairs), len(data)
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, min_margin_short: float = 0.04, min_bytes: int = 40) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, min_margin_short: float = 0.04, min_bytes: int = 80) -> DataFrame:
     """`lang_pred`, `score` and `accepted` for the whole `text` of each row.
 
     `score` is the margin by which the best dictionary beats the next one.  A
     text is rejected (`accepted` false) when it has no letters, with `lang_pred`
     `und`, or when the margins within its blocks are under `min_margin`.  Texts with
     fewer than 200 bytes of letters need `min_margin_short`, as chance weighs more
-    in them, and those with fewer than `min_bytes`, a few words, are accepted: even
-    clean ones show no clear margin.  A text that mixes languages is clear in each part and so accepted.
+    in them, and those with fewer than `min_bytes`, about a sentence, are accepted: even
+    clean ones may show no clear margin.  A text that mixes languages is clear in each part and so accepted.
     Ties go to the language with more rows in the fitted data.  All columns of `docs` stay,
     but for earlier ones of these three names.
     """
