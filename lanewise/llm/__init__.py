@@ -8,7 +8,7 @@ them to the tables of a dataset folder.
 - `near_dedup`: groups of near-duplicate texts by MinHash and exact confirmation
 - `sharding`: contiguous shards of near equal size that keep equal texts together
 - `token_lengths`: exact histogram of encoded lengths and totals per context limit
-- `repeated_text`: removal of long byte strings repeated across documents
+- `suffix_dedup`: removal of long byte strings repeated across documents
 - `license_scan`: license notices by word-bigram similarity
 - `byte_bpe`: byte-level BPE encoding and decoding
 - `decontaminate`: benchmark passages inside documents
