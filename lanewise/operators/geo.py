@@ -173,6 +173,12 @@ def assign_counties(locations: DataFrame, counties: DataFrame, cell: float = 0.2
     )
 
 
+def site_counties(locations: DataFrame, counties: DataFrame) -> DataFrame:
+    """The county of each location id; NULL if its listings lie in none or in several."""
+    only_one = F.when(F.count_distinct("county_name") == 1, F.min("county_name"))
+    return assign_counties(locations, counties).groupBy("location_id").agg(only_one.alias("county_name"))
+
+
 def attach_locations(r: DataFrame, locations: DataFrame) -> DataFrame:
     """Left join of readings to locations on site_key = location_id, exact
     text comparison.  Unmatched readings keep NULL location columns; a site

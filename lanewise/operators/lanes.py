@@ -1,5 +1,5 @@
-"""Traffic per lane: balance between lanes, average daily traffic and hours
-that differ from what a lane usually carries."""
+"""Traffic per lane: balance between lanes, average daily traffic, site summaries
+and hours that differ from what a lane usually carries."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +58,42 @@ def average_daily_traffic(r: DataFrame) -> DataFrame:
     )
 
 
+def site_traffic(r: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Average daily traffic, peak hour and truck share of each site, from working readings.
+
+    An hour's volume is estimated per lane as in `average_daily_traffic` and summed
+    over the site's lanes.  If some lane never reported at an hour of day, the site
+    has neither a daily count nor a peak hour.  The first of several equal hours is
+    the peak.  `large_share` covers the readings with all three class counts.
+    """
+    lane = ["site_key", *LANE]
+    classified = F.col("small_class_count") + F.col("medium_class_count") + F.col("large_class_count")
+    lane_hours = _counted(r.where("status = 'OK' and site_key is not null")).groupBy(*lane, "hour_of_day").agg(
+        (F.avg("lane_count") * FIVE_MINUTES_PER_HOUR).alias("volume"),
+        F.sum(classified).alias("classified"),
+        F.sum(F.when(classified.isNotNull(), F.col("large_class_count"))).alias("large"),
+    )
+    hours = lane_hours.withColumn("lane_hours", F.count(F.lit(1)).over(Window.partitionBy(*lane))).groupBy("site_key", "hour_of_day").agg(
+        F.sum("volume").alias("volume"), F.min("lane_hours").alias("lane_hours"), F.sum("classified").alias("classified"), F.sum("large").alias("large")
+    )
+    sites = hours.groupBy("site_key").agg(
+        F.min("lane_hours").alias("lane_hours"),
+        F.sum("volume").alias("daily"),
+        F.max("volume").alias("most"),
+        F.array_sort(F.collect_list(F.struct("hour_of_day", "volume"))).alias("hours"),
+        F.try_divide(F.sum("large"), F.sum("classified")).alias("large_share"),
+    )
+    peak = F.filter("hours", lambda hour: hour["volume"] >= F.col("most") - tolerance)[0]
+    complete = F.col("lane_hours") == 24
+    return sites.select(
+        "site_key",
+        F.when(complete, F.col("daily")).alias("avg_daily_count"),
+        F.when(complete, peak["hour_of_day"]).alias("peak_hour"),
+        F.when(complete, F.try_divide(peak["volume"], F.col("daily"))).alias("peak_share"),
+        "large_share",
+    )
+
+
 def unusual_traffic_hours(r: DataFrame, k: float = 1.5, tolerance: float = 1e-9) -> DataFrame:
     """Hours in which a lane's mean count lies outside the fences of its own
     values at the same hour of day on the same type of day.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import geo as g
-from lanewise.operators import nearest
+from lanewise.operators import lanes, nearest
 from lanewise.plans.readings import clean_readings_at, over_clean, write_table
 from lanewise.plans_support import output_dir
 from lanewise.sources.tables import boundaries_at, locations_at
@@ -80,6 +80,16 @@ def duplicate_location_ids(spark: SparkSession, folder: str) -> DataFrame:
     return g.duplicate_location_ids(locations_at(spark, folder))
 
 
+def site_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's average daily traffic, peak hour, truck share and county,
+    written as the table that a road agency publishes."""
+    out = output_dir(spark, folder, "site_traffic_summary")
+    sites = lanes.site_traffic(clean_readings_at(spark, folder))
+    places = g.site_counties(locations(spark, folder), counties(spark, folder))
+    summary = sites.join(places, sites["site_key"] == places["location_id"], "left")
+    return write_table(summary.select("site_key", "county_name", "avg_daily_count", "peak_hour", "peak_share", "large_share"), out)
+
+
 def nearest_site_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic at every listed place, estimated from the three nearest reporting sites."""
     working = clean_readings_at(spark, folder).where("status = 'OK' and site_key is not null and lane_count is not null")
@@ -206,6 +216,36 @@ LARGE_VEHICLE_SHARE_BY_COUNTY_SQL = over_clean(
     "AND r.large_class_count IS NOT NULL GROUP BY 1)",
     more_ctes=_COUNTY_OF_POINT)
 
+# An hour's volume is twelve times each lane's mean five-minute count, summed over lanes.
+SITE_TRAFFIC_SUMMARY_SQL = over_clean("""
+SELECT site_key, county_name,
+       CASE WHEN complete THEN daily END AS avg_daily_count,
+       CASE WHEN complete THEN peak_hour END AS peak_hour,
+       CASE WHEN complete THEN peak / nullif(daily, 0) END AS peak_share,
+       large / nullif(classified, 0) AS large_share
+FROM (
+  SELECT site_key, sum(volume) AS daily, min(hour_of_day) FILTER (WHERE volume >= most - 1e-9) AS peak_hour,
+         arg_min(volume, hour_of_day) FILTER (WHERE volume >= most - 1e-9) AS peak
+  FROM (SELECT *, max(volume) OVER (PARTITION BY site_key) AS most
+        FROM (SELECT site_key, hour_of_day, sum(volume) AS volume FROM v GROUP BY ALL))
+  GROUP BY site_key
+)
+JOIN (SELECT site_key, bool_and(n = 24) AS complete FROM (SELECT site_key, count(*) AS n FROM v GROUP BY site_key, detector_id, lane_id) GROUP BY site_key) USING (site_key)
+LEFT JOIN (
+  SELECT site_key, sum(large_class_count) AS large, sum(small_class_count + medium_class_count + large_class_count) AS classified
+  FROM s WHERE small_class_count + medium_class_count + large_class_count IS NOT NULL GROUP BY site_key
+) USING (site_key)
+LEFT JOIN (
+  SELECT location_id AS site_key, any_value(county_name) AS county_name FROM loc_county GROUP BY location_id HAVING count(DISTINCT county_name) = 1
+) USING (site_key)
+""", more_ctes=_COUNTY_OF_POINT + """,
+s AS (
+  SELECT *, CAST(hour(reading_hour) AS INTEGER) AS hour_of_day FROM r
+  WHERE status = 'OK' AND site_key IS NOT NULL AND detector_id IS NOT NULL AND lane_id IS NOT NULL
+    AND reading_hour IS NOT NULL AND lane_count IS NOT NULL
+),
+v AS (SELECT site_key, detector_id, lane_id, hour_of_day, 12 * avg(lane_count) AS volume FROM s GROUP BY ALL)""")
+
 # County geometries as nested [lon, lat] arrays with their bounding box.
 INGEST_BOUNDARIES_SQL = """
 WITH p AS (

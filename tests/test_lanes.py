@@ -31,6 +31,18 @@ def test_average_daily_traffic_ignores_gaps(spark):
     assert out == {"A": (1, 0, 576.0), "B": (1, 23, None)}
 
 
+def test_site_traffic(spark):
+    site = dict(device_id="TQ-1-N", lane_count=2, small_class_count=1, medium_class_count=0, large_class_count=1)
+    quiet = [dict(site, detector_id=d, cst_time=_at(hours=h)) for d in "AB" for h in range(24)]
+    rush = [dict(site, lane_count=8, large_class_count=None, cst_time=_at(hours=h, minutes=5), detector_id="A") for h in (3, 9)]
+    # Both lanes together cover all hours, but neither does alone.
+    halves = [dict(device_id="TQ-2-N", lane_id=h % 2, cst_time=_at(hours=h)) for h in range(24)]
+    idle = [dict(device_id="TQ-3-N", lane_count=0, small_class_count=0, medium_class_count=0, large_class_count=0, cst_time=_at(hours=h)) for h in range(24)]
+    out = {r.site_key: tuple(r)[1:] for r in lanes.site_traffic(_clean(spark, quiet + rush + halves + idle)).collect()}
+    # The day starts at 8, so the rush hours are 11 and 17.
+    assert out == {"TQ-1": (1224.0, 11, pytest.approx(84 / 1224), 0.5), "TQ-2": (None, None, None, 0.1), "TQ-3": (0.0, 0, None, None)}
+
+
 def test_unusual_hours(spark):
     # Weekdays from Monday 2023-11-06 on, at the same hour.
     weekdays = [d for d in range(-10, 2) if _at(days=d).weekday() < 5]
