@@ -19,6 +19,7 @@ The texts are shuffled once; every step reads the same shuffled blocks.
 
 import zlib
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from lanewise.llm.relay import MESSAGE, SCHEMA, Relay
 from lanewise.llm.rolling import mix
 from lanewise.llm.suffix_sort import sort_suffixes
 
@@ -36,6 +38,7 @@ ANCHOR_BYTES = 16
 MAX_STRETCH = 64  # windows in a stretch; their answers fit an integer's bits
 BLOCK_BYTES = 8_000_000
 SPREAD_BLOCKS = 256  # blocks from which an anchor's windows are dealt out one by one
+DIRECT_BLOCKS = 10_000  # blocks up to which they write to each task without a relay
 ALL = np.uint64(2**64 - 1)
 
 
@@ -154,14 +157,9 @@ def covered(n_bytes: int, windows: np.ndarray) -> np.ndarray:
     return ahead[np.minimum(place + 1, len(windows))] > ahead[np.clip(place - WINDOW_BYTES + 1, 0, len(windows))]
 
 
-MESSAGE = "part int, block int, hashes binary, flags binary, texts binary"
-
-
 def _message(rows: list[tuple]) -> pa.Table:
-    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    columns = zip(*rows, strict=True) if rows else [()] * 5
-    names = ("part", "block", "hashes", "flags", "texts")
-    return pa.table({name: pa.array(values, kind) for name, kind, values in zip(names, kinds, columns, strict=True)})
+    columns = zip(*rows, strict=True) if rows else [()] * len(SCHEMA)
+    return pa.table([pa.array(values, field.type) for field, values in zip(SCHEMA, columns, strict=True)], SCHEMA)
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -258,7 +256,7 @@ def _remove(docs: pa.Table, answers: pa.Table, parts: int) -> pa.Table:
     return out
 
 
-def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES, spread_blocks: int = SPREAD_BLOCKS) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), block_bytes: int = BLOCK_BYTES, spread_blocks: int = SPREAD_BLOCKS, direct_blocks: int = DIRECT_BLOCKS) -> DataFrame:
     """Cut from each text the bytes in 50-byte strings that start in an earlier document.
 
     A document is earlier if its `doc_id`, an integer, is smaller.  Texts count as
@@ -270,20 +268,37 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), block_bytes: in
     the same id.  A null id counts as larger than all others.
 
     `block_bytes` sets how much text a task holds.  Windows of an anchor that
-    at least `spread_blocks` blocks share go to many tasks instead of one.
+    at least `spread_blocks` blocks share go to many tasks instead of one.  Beyond
+    `direct_blocks` blocks, relay tasks gather what blocks send each other, so that
+    the rows sent don't grow with the square of the input.
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(total // block_bytes + 1, spark.sparkContext.defaultParallelism)
     blocks = docs.select("doc_id", *carry, "text", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block")).repartition(parts, "block")
 
-    anchors = blocks.groupBy("block").applyInArrow(lambda t: _list_anchors(t, parts), MESSAGE)
-    shared = anchors.groupBy("part").applyInArrow(lambda t: _share_anchors(t, spread_blocks), MESSAGE)
-    sent = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda d, a: _send_stretches(d, a, parts), MESSAGE)
-    answers = sent.groupBy("part").applyInArrow(_answer, MESSAGE)
+    relay = Relay(1 if parts <= direct_blocks else isqrt(parts))
+
+    def list_anchors(docs: pa.Table) -> pa.Table:
+        return relay.send(_list_anchors(docs, parts), "part", docs)
+
+    def share_anchors(packets: pa.Table) -> pa.Table:
+        anchors = relay.receive(packets)
+        return relay.send(_share_anchors(anchors, spread_blocks), "block", anchors)
+
+    def send_stretches(docs: pa.Table, packets: pa.Table) -> pa.Table:
+        return relay.send(_send_stretches(docs, relay.receive(packets), parts), "part", docs)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        stretches = relay.receive(packets)
+        return relay.send(_answer(stretches), "block", stretches)
+
+    def remove(docs: pa.Table, packets: pa.Table) -> pa.Table:
+        return _remove(docs, relay.receive(packets), parts)
+
+    anchors = relay.pass_on(blocks.groupBy("block").applyInArrow(list_anchors, MESSAGE), "part")
+    shared = relay.pass_on(anchors.groupBy("part").applyInArrow(share_anchors, MESSAGE), "block")
+    sent = relay.pass_on(blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send_stretches, MESSAGE), "part")
+    answers = relay.pass_on(sent.groupBy("part").applyInArrow(answer, MESSAGE), "block")
     result = StructType([*docs.select("doc_id", *carry).schema, *(StructField(f.name, BinaryType() if f.name == "kept" else LongType()) for f in RESULT)])
-    return (
-        blocks.groupBy("block")
-        .cogroup(shared.unionAll(answers).groupBy("block"))
-        .applyInArrow(lambda d, a: _remove(d, a, parts), result)
-    )
+    return blocks.groupBy("block").cogroup(shared.unionAll(answers).groupBy("block")).applyInArrow(remove, result)

@@ -50,6 +50,8 @@ def test_repeats_are_cut(spark):
     assert result(remove_repeats(docs)) == expected
     # Small blocks and anchors dealt out window by window give the same result.
     assert result(remove_repeats(docs, block_bytes=500, spread_blocks=2)) == expected
+    # So do relay tasks between the blocks.
+    assert result(remove_repeats(docs, block_bytes=2000, spread_blocks=2, direct_blocks=1)) == expected
 
 
 def test_odd_rows(spark):
