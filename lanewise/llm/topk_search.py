@@ -125,7 +125,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
 
     def cells(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         row = table.where(is_usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("terms"))
-        return row.select(F.pmod(F.xxhash64("vec_id", "terms"), F.lit(n_own)).alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other), "vec_id", "terms")
+        # Both sides' keys need the same type, or Spark deals equal ones to different tasks.
+        return row.select(F.pmod(F.xxhash64("vec_id", "terms"), F.lit(n_own)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other), "vec_id", "terms")
 
     left = cells(queries.dropDuplicates(["vec_id"]), "block", n_blocks, "shard", n_shards).select("block", "shard", "vec_id", "terms")
     right = cells(candidates, "shard", n_shards, "block", n_blocks).select("block", "shard", "vec_id", "terms")

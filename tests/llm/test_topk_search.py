@@ -34,6 +34,20 @@ def test_results_equal_a_full_comparison(spark, monkeypatch, per_shard):
     assert found == sorted(by_hand(rows, {i for i, _ in rows if i % 7 == 0 or i >= 700}, 5))
 
 
+def test_blocks_meet_their_shards_in_separate_tasks(spark, monkeypatch):
+    """Tasks that Spark doesn't merge still get both sides of every cell."""
+    monkeypatch.setattr(topk_search, "CANDIDATES_PER_SHARD", 100)
+    monkeypatch.setattr(topk_search, "QUERIES_PER_BLOCK", 10)
+    rows = vectors(300)
+    table = spark.createDataFrame(rows, SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sorted(tuple(r) for r in topk_search.top_k(table.where("vec_id % 7 = 0"), table, 5).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == sorted(by_hand(rows, {i for i, _ in rows if i % 7 == 0}, 5))
+
+
 def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(1, [1.0]), (2, [0.5]), (3, None)], SCHEMA)
     assert sorted(tuple(r) for r in topk_search.top_k(table, table, 5).collect()) == [(1, 1, 2, 256 * 128), (2, 1, 1, 256 * 128)]
