@@ -1,7 +1,7 @@
 import datetime as dt
 import math
 
-from lanewise.operators.clean import clean_readings
+from lanewise.operators.clean import clean_readings, derive_by_date
 from lanewise.schema import CLEAN_READINGS_COLUMNS
 from tests.conftest import BASE_TIME, raw_frame, reading
 
@@ -45,3 +45,12 @@ def test_derived_columns_and_nan(spark):
     assert out[1].reading_date == dt.date(2023, 11, 16)
     assert out[2].reading_date is None and out[2].reading_hour is None
     assert out[2].start_clock == "07:05:00" and out[2].site_key == "TQ-1"
+
+
+def test_derived_fields_are_not_shuffled_by_date(spark):
+    kept = raw_frame(spark, [reading(1)])
+    rows = derive_by_date(kept, "cst_date")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "start_clock" in above and "start_clock" not in below
+    assert rows.drop("cst_date").collect() == clean_readings(kept).collect()
