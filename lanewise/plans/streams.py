@@ -17,8 +17,6 @@ from lanewise.streaming.views import (
     failure_counts,
 )
 
-FILES_PER_BATCH = 100
-
 
 def upsert_latest_readings(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
     """Merge the raw feed into the clean table in batches of `days` days of
@@ -32,8 +30,10 @@ def _feed(spark: SparkSession, folder: str):
     """Run the readings stream (resuming from its checkpoint) and return the
     clean table and the views it keeps up to date.
 
-    A landing folder is read in batches of files.  A table that is a single file
-    has a state of its own for each version, so a replaced file is read in full.
+    All files that have arrived in a landing folder are merged at once: a batch is
+    compared with the kept readings of its dates, so many small batches over the
+    same dates would read these again and again.  A table that is a single file has
+    a state of its own for each version, so a replaced file is read in full.
     """
     source = table_path(folder, READINGS_TABLE)
     out = output_dir(spark, folder, f"readings_stream{fs.version(spark, source)}")
@@ -41,7 +41,7 @@ def _feed(spark: SparkSession, folder: str):
         "daily_volume": daily_volume_state(spark, f"{out}/views/daily_volume"),
         "failure_counts": failure_count_state(spark, f"{out}/views/failure_counts"),
     }
-    run_feed(spark, source, f"{out}/clean_readings", f"{out}/checkpoint", views.values(), FILES_PER_BATCH)
+    run_feed(spark, source, f"{out}/clean_readings", f"{out}/checkpoint", views.values())
     return CleanReadingsTable(spark, f"{out}/clean_readings"), views
 
 

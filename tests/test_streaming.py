@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.operators.clean import clean_readings
 from lanewise.operators.trends import daily_volume_trend
 from lanewise.plans.streams import stream_upsert_latest_readings
+from lanewise.plans_support import output_dir
 from lanewise.sources.tables import readings_at
 from lanewise import fs
 from lanewise.streaming.feed import run_batches, run_feed
@@ -182,3 +183,31 @@ def test_replaced_file_is_read_in_full(spark, scratch):
         file = next(f for f in os.listdir(parts) if f.endswith(".parquet"))
         shutil.copy(f"{parts}/{file}", f"{folder}/detector_readings.parquet")
         assert stream_upsert_latest_readings(spark, folder).count() == n
+
+
+def test_dates_of_one_batch_are_neither_resolved_nor_folded(spark, scratch):
+    table = CleanReadingsTable(spark, f"{scratch}/apart-{uuid.uuid4().hex[:8]}")
+    days = [BASE_TIME, BASE_TIME + dt.timedelta(days=1), None]
+    batches = [[reading(10 * i + lane, lane_id=lane, cst_time=day) for lane in (1, 2)] for i, day in enumerate(days)]
+    for i, rows in enumerate(batches):
+        table.merge(raw_frame(spark, rows * 2), i)
+    table.fold()
+    assert fs.child_names(spark, f"{table.path}/folded") == []
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+    # Corrections of two dates, of which one is unknown, beside a new date.
+    late = [reading(90 + i, lane_id=1, cst_time=day, received_time=BASE_TIME + dt.timedelta(days=9)) for i, day in enumerate([*days[1:], days[1] + dt.timedelta(days=1)])]
+    changes = table.merge(raw_frame(spark, late), 3)
+    assert sorted((r.record_id, r.sign) for r in changes.collect()) == [(11, -1), (21, -1), (90, 1), (91, 1), (92, 1)]
+    want = _rows(clean_readings(raw_frame(spark, [*sum(batches, []), *late])))
+    assert _rows(table.read()) == want
+    table.fold()
+    assert _rows(table.read()) == want
+    assert len(fs.partition_names(spark, f"{table.path}/folded/upto=3")) == 2
+
+
+def test_all_files_that_have_arrived_are_one_batch(spark, scratch):
+    folder = f"{scratch}/landed-{uuid.uuid4().hex[:8]}"
+    raw = raw_frame(spark, [reading(i, lane_id=i) for i in range(303)])
+    raw.repartitionByRange(101, "record_id").write.parquet(f"{folder}/detector_readings.parquet")
+    assert stream_upsert_latest_readings(spark, folder).count() == 303
+    assert fs.child_names(spark, f"{output_dir(spark, folder, 'readings_stream')}/checkpoint/commits") == ["0"]
