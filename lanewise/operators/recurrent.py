@@ -24,6 +24,7 @@ DENSE_UNITS = 32
 # gate), the dense layer and the output.
 SHAPES = [(1 + UNITS + 1, 4 * UNITS), (UNITS + UNITS + 1, 4 * UNITS), (UNITS + 1, DENSE_UNITS), (DENSE_UNITS + 1, 1)]
 BATCH = 64
+FORECAST_AT_ONCE = 256
 AVERAGED_AT_ONCE = 64
 
 
@@ -44,67 +45,110 @@ def unpack(weights: np.ndarray) -> list[np.ndarray]:
     return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), SHAPES, strict=True)]
 
 
-def with_constant(*parts: np.ndarray) -> np.ndarray:
-    return np.concatenate([*parts, np.ones((len(parts[0]), 1), parts[0].dtype)], axis=1)
-
-
-def read_sequence(layer: np.ndarray, steps: list[np.ndarray]) -> tuple[list[np.ndarray], list[tuple]]:
-    """An LSTM layer's state after each step, and what its gradient needs."""
-    state = cell = np.zeros((len(steps[0]), UNITS), layer.dtype)
-    states, trace = [], []
-    for step in steps:
-        seen = with_constant(step, state)
-        signal = seen @ layer
-        gates = 0.5 * np.tanh(0.5 * signal[:, : 3 * UNITS]) + 0.5
-        take, keep, show = np.split(gates, 3, axis=1)
-        new = np.tanh(signal[:, 3 * UNITS :])
-        before, cell = cell, keep * cell + take * new
-        squashed = np.tanh(cell)
-        state = show * squashed
-        states.append(state)
-        trace.append((seen, take, keep, show, new, before, squashed))
-    return states, trace
-
-
-def sequence_gradient(layer: np.ndarray, trace: list[tuple], outer: list[np.ndarray | None]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Gradients for an LSTM layer's weights and inputs, given those for its states."""
-    width = len(layer) - UNITS - 1
-    total, inputs = np.zeros_like(layer), []
-    d_state = d_cell = np.zeros_like(trace[0][1])
-    for (seen, take, keep, show, new, before, squashed), from_above in zip(reversed(trace), reversed(outer), strict=True):
-        if from_above is not None:
-            d_state = d_state + from_above
-        d_cell = d_cell + d_state * show * (1 - squashed**2)
-        d_signal = np.concatenate([d_cell * new * take * (1 - take), d_cell * before * keep * (1 - keep), d_state * squashed * show * (1 - show), d_cell * take * (1 - new**2)], axis=1)
-        total += seen.T @ d_signal
-        d_seen = d_signal @ layer.T
-        inputs.append(d_seen[:, :width])
-        d_state, d_cell = d_seen[:, width:-1], d_cell * keep
-    return total, inputs[::-1]
+def with_constant(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values, np.ones((1, values.shape[1]), values.dtype)])
+
+
+class SequenceReader:
+    """An LSTM layer over batches of windows of one size.
+
+    It keeps the memory of a batch for the next one.  Arrays have the windows last, so
+    that each gate is one block of memory and no step copies its parts.
+    """
+
+    def __init__(self, width: int, steps: int, rows: int, dtype: type):
+        self.width, self.steps = width, steps
+        self.seen = np.ones((steps + 1, width + UNITS + 1, rows), dtype)
+        self.signals, self.d_signal = np.empty((steps, 4 * UNITS, rows), dtype), np.empty((4, UNITS, rows), dtype)
+        self.cells, self.squashed = np.zeros((steps + 1, UNITS, rows), dtype), np.empty((steps, UNITS, rows), dtype)
+        self.inputs, self.d_seen = np.empty((steps, width, rows), dtype), np.empty((width + UNITS, rows), dtype)
+
+    def read(self, layer: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The layer's state after each step, for `values` of steps, inputs and windows."""
+        self.seen[:-1, : self.width] = values
+        self.seen[0, self.width : -1] = 0
+        weights = np.ascontiguousarray(layer.T)
+        for step, signal in enumerate(self.signals):
+            np.matmul(weights, self.seen[step], out=signal)
+            gates = signal[: 3 * UNITS]
+            gates *= 0.5
+            np.tanh(signal, out=signal)
+            gates *= 0.5
+            gates += 0.5
+            take, keep, show, new = signal.reshape(4, UNITS, -1)
+            cell = np.multiply(keep, self.cells[step], out=self.cells[step + 1])
+            cell += take * new
+            np.tanh(cell, out=self.squashed[step])
+            np.multiply(show, self.squashed[step], out=self.seen[step + 1, self.width : -1])
+        return self.seen[1:, self.width : -1]
+
+    def gradient(self, layer: np.ndarray, last: np.ndarray | None = None, each: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Gradients for the weights and inputs of what was read last, given those for
+        the last state or for the state after each step."""
+        total = np.zeros((4 * UNITS, len(layer)), layer.dtype)
+        d_state = np.zeros_like(self.cells[0]) if last is None else last
+        d_cell, d_signal = np.zeros_like(d_state), self.d_signal.reshape(4 * UNITS, -1)
+        for step in reversed(range(self.steps)):
+            take, keep, show, new = self.signals[step].reshape(4, UNITS, -1)
+            squashed = self.squashed[step]
+            if each is not None:
+                d_state = d_state + each[step]
+            shown = d_state * show
+            d_cell += shown * (1 - squashed * squashed)
+            taken = d_cell * take
+            kept = d_cell * keep
+            np.multiply(taken * new, 1 - take, out=self.d_signal[0])
+            np.multiply(kept * self.cells[step], 1 - keep, out=self.d_signal[1])
+            np.multiply(shown * squashed, 1 - show, out=self.d_signal[2])
+            np.multiply(taken, 1 - new * new, out=self.d_signal[3])
+            total += d_signal @ self.seen[step].T
+            np.matmul(layer[:-1], d_signal, out=self.d_seen)
+            self.inputs[step], d_state, d_cell = self.d_seen[: self.width], self.d_seen[self.width :], kept
+        return total.T, self.inputs
+
+
+class Network:
+    """Forecasts and their gradients for batches of `rows` windows of `steps` values."""
+
+    def __init__(self, steps: int, rows: int, dtype: type):
+        self.first, self.second = SequenceReader(1, steps, rows, dtype), SequenceReader(UNITS, steps, rows, dtype)
+
+    def forecast(self, weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The next values, and the last state and dense layer that they come from."""
+        first, second, dense, output = unpack(weights)
+        last = with_constant(self.second.read(second, self.first.read(first, windows.T[:, None]))[-1])
+        hidden = with_constant(np.maximum(dense.T @ last, 0))
+        return (output.T @ hidden)[0], last, hidden
+
+    def loss_gradient(self, weights: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean squared error of the forecasts, and its gradient for every weight."""
+        first, second, dense, output = unpack(weights)
+        found, last, hidden = self.forecast(weights, windows)
+        error = found - labels
+        d_out = (2 / len(labels)) * error[None]
+        d_hidden = (output @ d_out)[:-1] * (hidden[:-1] > 0)
+        d_second, d_states = self.second.gradient(second, last=(dense @ d_hidden)[:-1])
+        d_first, _ = self.first.gradient(first, each=d_states)
+        return float(np.mean(error**2)), np.concatenate([part.ravel() for part in (d_first, d_second, last @ d_hidden.T, hidden @ d_out.T)])
 
 
 def forecast(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The next value of each row of `windows`, in the scale of the values."""
-    first, second, dense, output = unpack(weights)
-    states, _ = read_sequence(first, list(windows.T[:, :, None]))
-    states, _ = read_sequence(second, states)
-    return (with_constant(np.maximum(with_constant(states[-1]) @ dense, 0)) @ output)[:, 0]
+    """The next value of each row of `windows`, in the scale of the values.
+
+    Windows are read in blocks whose states stay in the processor's cache.
+    """
+    found, network = np.empty(len(windows), weights.dtype), None
+    for at in range(0, len(windows), FORECAST_AT_ONCE):
+        block = windows[at : at + FORECAST_AT_ONCE]
+        if network is None or len(block) < FORECAST_AT_ONCE:
+            network = Network(windows.shape[1], len(block), weights.dtype)
+        found[at : at + len(block)] = network.forecast(weights, block)[0]
+    return found
 
 
 def loss_gradient(weights: np.ndarray, windows: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """Mean squared error of the forecasts, and its gradient for every weight."""
-    first, second, dense, output = unpack(weights)
-    states, first_trace = read_sequence(first, list(windows.T[:, :, None]))
-    states, second_trace = read_sequence(second, states)
-    last = with_constant(states[-1])
-    hidden = with_constant(np.maximum(last @ dense, 0))
-    error = (hidden @ output)[:, 0] - labels
-    d_out = (2 / len(labels)) * error[:, None]
-    d_hidden = (d_out @ output.T)[:, :-1] * (hidden[:, :-1] > 0)
-    d_last = (d_hidden @ dense.T)[:, :-1]
-    d_second, d_states = sequence_gradient(second, second_trace, [None] * (len(second_trace) - 1) + [d_last])
-    d_first, _ = sequence_gradient(first, first_trace, d_states)
-    return float(np.mean(error**2)), np.concatenate([part.ravel() for part in (d_first, d_second, last.T @ d_hidden, hidden.T @ d_out)])
+    return Network(windows.shape[1], len(labels), weights.dtype).loss_gradient(weights, windows, labels)
 
 
 class Descent:
@@ -117,9 +161,14 @@ class Descent:
     def step(self, gradient: np.ndarray) -> None:
         self.steps += 1
         self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.001 * (gradient**2 - self.square)
-        mean, square = self.mean / (1 - 0.9**self.steps), self.square / (1 - 0.999**self.steps)
-        self.weights -= self.rate * mean / (np.sqrt(square) + 1e-8)
+        gradient *= gradient
+        self.square += 0.001 * (gradient - self.square)
+        size = np.sqrt(self.square)
+        size *= (1 - 0.999**self.steps) ** -0.5
+        size += 1e-8
+        np.divide(self.mean, size, out=size)
+        size *= self.rate / (1 - 0.9**self.steps)
+        self.weights -= size
 
 
 def arrays_of(batch: pa.RecordBatch, centre: float, scale: float) -> tuple[np.ndarray, np.ndarray]:
@@ -140,12 +189,15 @@ class RecurrentForecast:
         start, centre, scale = train.sparkSession.sparkContext.broadcast(self.weights), self.centre, self.scale
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            descent, rows, loss = Descent(start.value.astype(np.float32), rate), 0, 0.0
+            descent, networks, rows, loss = Descent(start.value.astype(np.float32), rate), {}, 0, 0.0
             for batch in batches:
                 windows, labels = (x.astype(np.float32) for x in arrays_of(batch, centre, scale))
                 for at in range(0, len(labels), BATCH):
                     some = slice(at, at + BATCH)
-                    error, gradient = loss_gradient(descent.weights, windows[some], labels[some])
+                    shape = windows[some].shape
+                    if shape not in networks:
+                        networks[shape] = Network(shape[1], shape[0], np.float32)
+                    error, gradient = networks[shape].loss_gradient(descent.weights, windows[some], labels[some])
                     descent.step(gradient)
                     rows, loss = rows + len(labels[some]), loss + error * len(labels[some])
             if rows:
@@ -162,16 +214,17 @@ class RecurrentForecast:
         start.unpersist()
         return mean[-1] * scale**2
 
-    def predict(self, windows: DataFrame) -> DataFrame:
+    def predict(self, windows: DataFrame, precision: type = np.float64) -> DataFrame:
         """`record_id`, `cst_time`, `label` and `prediction` of each window.
 
-        A prediction depends on the window alone.
+        A prediction depends on the window alone.  Single precision is enough for a
+        mean error, and takes less than half the time.
         """
         weights, centre, scale = windows.sparkSession.sparkContext.broadcast(self.weights), self.centre, self.scale
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = forecast(weights.value, arrays_of(batch, centre, scale)[0]) * scale + centre
+                found = forecast(weights.value.astype(precision), arrays_of(batch, centre, scale)[0].astype(precision)).astype(float) * scale + centre
                 yield pa.record_batch([batch["record_id"], batch["cst_time"], batch["label"], pa.array(found)], names=["record_id", "cst_time", "label", "prediction"])
 
         return windows.select("record_id", "cst_time", "label", "window").mapInArrow(run, "record_id long, cst_time timestamp_ntz, label double, prediction double")
@@ -193,5 +246,5 @@ def train_recurrent(train: DataFrame, valid: DataFrame, passes: int = 6, rate: f
         # Smaller steps towards the end settle the weights.
         training = model.train_pass(train, rate * (1 - (number - 1) / passes))
         error = F.col("label") - F.col("prediction")
-        losses.append((number, training, model.predict(valid).agg(F.avg(error * error)).first()[0]))
+        losses.append((number, training, model.predict(valid, np.float32).agg(F.avg(error * error)).first()[0]))
     return model, losses

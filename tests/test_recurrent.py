@@ -1,6 +1,7 @@
 """The recurrent network: its gradients, and training on made-up series."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -21,6 +22,17 @@ def test_gradients_equal_finite_differences():
         assert gradient[i] == pytest.approx((high - low) / 2e-5, abs=1e-7)
 
 
+def test_forecasts_of_many_windows_take_little_memory():
+    many = np.random.default_rng(5).normal(size=(20_001, 6))
+    weights = recurrent.initial_weights()
+    tracemalloc.start()
+    found = recurrent.forecast(weights, many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert found[[0, 9_999, 20_000]] == pytest.approx(recurrent.forecast(weights, many[[0, 9_999, 20_000]]), abs=1e-12)
+
+
 def windows(spark, n, seed):
     """Speeds that jump around a level of their own, so their mean forecasts better than the last one."""
     rng = np.random.default_rng(seed)
