@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.schema import RAW_READINGS_SCHEMA
 from lanewise import fs
+from lanewise.plans_support import small_splits
 from lanewise.streaming.table import CleanReadingsTable
 
 
@@ -40,7 +41,8 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    with small_splits(spark):  # a stream keeps the settings it starts with
+        query = writer.start()
     if available_now:
         query.awaitTermination()
         table.fold()

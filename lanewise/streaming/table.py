@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanewise.operators.clean import derive_by_date, latest_delivery
+from lanewise.plans_support import small_splits
 from lanewise.schema import CLEAN_READINGS_COLUMNS, RAW_READINGS_COLUMNS, RAW_READINGS_SCHEMA, READING_IDENTITY_SORTED
 from lanewise import fs
 
@@ -148,7 +149,9 @@ class CleanReadingsTable:
 
     def _write_by_date(self, rows: DataFrame, segment: str, keep=()) -> None:
         """Write clean readings from `rows`, which need only the raw columns."""
-        derive_by_date(rows.select(*RAW_READINGS_COLUMNS, *keep), PARTITION, keep).write.mode("overwrite").partitionBy(PARTITION).parquet(segment)
+        dated = derive_by_date(rows.select(*RAW_READINGS_COLUMNS, *keep), PARTITION, keep)
+        with small_splits(dated.sparkSession):
+            dated.write.mode("overwrite").partitionBy(PARTITION).parquet(segment)
 
     def fold(self) -> None:
         """Write the current readings of all dates spread over several segments."""

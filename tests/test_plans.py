@@ -91,3 +91,22 @@ def test_dedup_limits_each_task_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     below = plan.split("Exchange hashpartitioning")[1]
     assert "WindowGroupLimit" in below
+
+
+def test_tables_are_written_from_small_parts(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from lanewise.plans_support import materialize
+
+    # Made-up noise that doesn't compress: four files of 16 MB.
+    noise = F.concat(*(F.sha2(F.concat(F.col("id"), F.lit(f"-{i}")), 512) for i in range(8)))
+    source = f"{scratch}/noise"
+    spark.range(0, 64_000, 1, 4).select(noise.alias("text")).write.option("compression", "none").parquet(source)
+    parts = spark.read.parquet(source).select(F.spark_partition_id().alias("part"), F.length("text").alias("n"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        sizes = materialize(parts).groupBy("part").agg(F.sum("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(n for _, n in sizes) == 64_000 * 1024 and max(n for _, n in sizes) < 33_000_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
