@@ -41,10 +41,11 @@ def run_feed(spark: SparkSession, source: str, table_path: str, checkpoint: str,
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with small_splits(spark):  # a stream keeps the settings it starts with
+    with small_splits(spark):  # each batch is read by the session's settings of that moment
         query = writer.start()
+        if available_now:
+            query.awaitTermination()
     if available_now:
-        query.awaitTermination()
         table.fold()
     return query
 

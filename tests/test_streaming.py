@@ -211,3 +211,16 @@ def test_all_files_that_have_arrived_are_one_batch(spark, scratch):
     raw.repartitionByRange(101, "record_id").write.parquet(f"{folder}/detector_readings.parquet")
     assert stream_upsert_latest_readings(spark, folder).count() == 303
     assert fs.child_names(spark, f"{output_dir(spark, folder, 'readings_stream')}/checkpoint/commits") == ["0"]
+
+
+def test_stream_reads_small_parts(spark, scratch):
+    base = f"{scratch}/stream-{uuid.uuid4().hex[:8]}"
+    raw_frame(spark, [reading(1)]).write.parquet(f"{base}/landing")
+    sizes = []
+
+    class Watcher:
+        def apply(self, changes, batch_id):
+            sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes", None))
+
+    run_feed(spark, f"{base}/landing", f"{base}/table", f"{base}/ck", [Watcher()])
+    assert sizes == ["32m"] and spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
