@@ -12,7 +12,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ END_ID = 2
 TOKENS_PER_BLOCK = 2**20
 CACHED_WORDS = 2**20
 LATIN = "A-Za-zÀ-ÖØ-öø-ž"
+WORDS_AT_ONCE = 100
 TABLE_BITS = 18
 LEAST_USES = 4
 LEAST_SAVING = 0.02
@@ -53,17 +54,26 @@ class WordEncoder:
         spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.alphabet = {code: spelled(char)[0][0] for code in range(0xC0, 0x17F) if self.one_piece(char := chr(code))}
         self.space = spelled(" a")[0][0][0]
+        self.starts_word = np.zeros(self.n_ids, bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(self.space)]] = True
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with the ids of the word after a space."""
+        """Each word with the ids of the word after a space.
+
+        Words of several pieces are encoded many at a time, as one text.  They hold no
+        spaces, so an id that starts with one is the first of a word.
+        """
         others = []
         for word in words:
             if self.one_piece(word):
-                ids = [token.id for token in self.tokenizer.model.tokenize(self.space + word.translate(self.alphabet))]
+                ids = [token.id for token in self.tokenizer.model.tokenize(self.space + (word if word.isascii() else word.translate(self.alphabet)))]
                 yield word, struct.pack(f"<{len(ids)}I", *ids)
             else:
                 others.append(word)
-        yield from zip(others, self._encode([" " + word for word in others]), strict=True)
+        groups = [others[i : i + WORDS_AT_ONCE] for i in range(0, len(others), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(group) for group in groups]), strict=True):
+            starts = 4 * np.flatnonzero(self.starts_word[np.frombuffer(ids, "<u4")])
+            yield from zip(group, (ids[a:b] for a, b in pairwise([*starts.tolist(), len(ids)])), strict=True)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -129,7 +139,9 @@ def replace_pairs(symbols: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarr
     number = first + np.cumsum(used) - 1
     shorter = symbols.copy()
     shorter[at] = number[slot[at]]
-    return np.delete(shorter, at + 1), owner[used]
+    kept = np.ones(len(symbols), bool)
+    kept[at + 1] = False
+    return shorter[kept], owner[used]
 
 
 class Grammar:

@@ -30,6 +30,17 @@ def test_words_encode_as_whole_texts(tokenizer, monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(some)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
 
 
+def test_words_of_several_pieces_are_encoded_together(tokenizer, monkeypatch):
+    encoder = token_files.WordEncoder(tokenizer.to_str())
+    texts, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda some: texts.extend(some) or encode(some))
+    # Made-up words with marks, digits, white space and letters of other scripts inside.
+    words = [f"{start}{i}" for i in range(60) for start in ("a,", "\n", "5", "é.\nB", "漢", "Ġ", "<|endoftext|>", "\xa0x")]
+    found = dict(encoder._encode_words(words))
+    assert {word: np.frombuffer(ids, "<u4").tolist() for word, ids in found.items()} == {word: tokenizer.encode(" " + word, add_special_tokens=False).ids for word in words}
+    assert len(texts) == 5
+
+
 @pytest.mark.parametrize("kind", ["words", "one", "random", "runs", "single", "none"])
 def test_grammar_gives_every_range_back(kind):
     rng = np.random.default_rng(1)
